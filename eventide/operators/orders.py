@@ -62,20 +62,15 @@ def select_fields(df: DataFrame, fields: Mapping[str, str], attrs: str = "attrs"
     """Lift map entries to typed columns: ``{key: type}``; output names
     default to the keys (``names`` renames)."""
     names = names or {}
-    return df.select(
-        *df.columns,
-        *[typed_attribute(attrs, key, t).alias(names.get(key, key)) for key, t in fields.items()],
-    )
+    return df.withColumns({names.get(key, key): typed_attribute(attrs, key, t) for key, t in fields.items()})
 
 
 def with_time_parts(df: DataFrame, attrs: str = "attrs", key: str = "orderdate") -> DataFrame:
     """Add ``ftime`` (the raw text), ``order_ts`` (first 19 characters parsed
     as ``yyyy-MM-dd HH:mm:ss``), ``day`` (``yyyyMMdd``) and ``hour`` (``HH:mm``)."""
     ftime = attribute(attrs, key)
-    with_ts = df.select(*df.columns, ftime.alias("ftime"), order_timestamp(ftime).alias("order_ts"))
-    return with_ts.select(
-        *with_ts.columns, day_label(F.col("order_ts")).alias("day"), minute_label(F.col("order_ts")).alias("hour")
-    )
+    with_ts = df.withColumns({"ftime": ftime, "order_ts": order_timestamp(ftime)})
+    return with_ts.withColumns({"day": day_label(F.col("order_ts")), "hour": minute_label(F.col("order_ts"))})
 
 
 def order_summary(df: DataFrame, attrs: str = "attrs") -> DataFrame:
@@ -101,7 +96,7 @@ def daily_amounts(summary: DataFrame) -> DataFrame:
 
 def bind_variables(df: DataFrame, variables: Mapping[str, str], attrs: str = "attrs") -> DataFrame:
     """Add one double column per formula variable, bound to an attribute."""
-    return df.select(*df.columns, *[typed_attribute(attrs, key, "double").alias(var) for var, key in variables.items()])
+    return df.withColumns({var: typed_attribute(attrs, key, "double") for var, key in variables.items()})
 
 
 def formula_column(df: DataFrame, name: str, formula: str) -> DataFrame:
@@ -132,7 +127,7 @@ def with_formula(df: DataFrame, name: str, formula: str, variables: Mapping[str,
 
 def with_serial(df: DataFrame, attrs: str = "attrs") -> DataFrame:
     """Add ``serial_no``: attribute ``no`` as a 64-bit integer, else null."""
-    return df.select(*df.columns, typed_attribute(attrs, "no", "bigint").alias("serial_no"))
+    return df.withColumn("serial_no", typed_attribute(attrs, "no", "bigint"))
 
 
 def formula_results(df: DataFrame, formula: str = ORDER_FORMULA,
