@@ -38,12 +38,14 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None,
 
 
 def per_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append",
-              skip_empty: bool = True) -> DataStreamWriter:
+              skip_empty: bool = False) -> DataStreamWriter:
     """Process each micro-batch as a batch table with ``handle(df, batch_id)``.
 
     Batch operators inside ``handle`` see only that batch, so counts reset
     every batch. ``foreachBatch`` is at-least-once: ``handle`` must make a
-    replayed batch id overwrite its own earlier output.
+    replayed batch id overwrite its own earlier output. ``skip_empty`` costs
+    one extra (short) job per batch and, with observed metrics, counts the
+    probed rows again.
     """
     def run(df: DataFrame, batch_id: int) -> None:
         if skip_empty and df.isEmpty():
