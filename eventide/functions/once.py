@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """``df`` with the named columns added, each evaluated once per row."""
+    """``df`` with the named columns added, each evaluated once per row.
+
+    The existing columns pass through the generator unchanged, so the
+    partitioning of ``df`` still holds for them afterwards.
+    """
     keep = [F.col(c) for c in df.columns if c not in columns]
     added = [expr.alias(name) for name, expr in columns.items()]
-    return df.select(F.inline(F.array(F.struct(*keep, *added))))
+    return df.select(*keep, F.inline(F.array(F.struct(*added))))

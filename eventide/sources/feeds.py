@@ -28,6 +28,27 @@ def record_key(df: DataFrame) -> list[str]:
     return list(TOPIC_RECORD_KEY if "topic" in df.columns else RECORD_KEY)
 
 
+def by_record(df: DataFrame) -> DataFrame:
+    """Hash-partition a feed on its record key.
+
+    Keys are unique per record, so partitions are even whatever the skew of
+    the payload (a hot page or user). Parsing then runs in parallel, and a
+    later :func:`distinct_records` on columns that include the key needs no
+    further shuffle: copies of a record already share a partition.
+    """
+    return df.repartition(*record_key(df))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    cores (a small file is one split), so per-row work runs in parallel.
+    Large inputs already have many splits and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per record.
 
