@@ -23,3 +23,20 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     keep = [F.col(c) for c in df.columns if c not in columns]
     added = [expr.alias(name) for name, expr in columns.items()]
     return df.select(*keep, F.inline(F.array(F.struct(*added))))
+
+
+def handle_errors(parsed: DataFrame, on_error: str = "keep", error: str = "error") -> DataFrame:
+    """Apply a bad-record policy to parsed rows with an ``error`` column.
+
+    ``keep`` returns every row (route rejects with ``error`` to their own
+    table), ``drop`` keeps valid rows only, ``fail`` stops the job at the
+    first bad record with its reason (batch or stream alike).
+    """
+    if on_error == "keep":
+        return parsed
+    if on_error == "drop":
+        return parsed.where(F.col(error).isNull())
+    if on_error == "fail":
+        check = F.when(F.col(error).isNotNull(), F.raise_error(F.concat(F.lit("bad record: "), F.col(error))))
+        return parsed.withColumn(error, F.coalesce(check.cast("string"), F.col(error)))
+    raise ValueError("on_error must be 'keep', 'drop' or 'fail'")

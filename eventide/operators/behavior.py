@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import parse_float32, split_fields
-from eventide.functions.once import computed_once
+from eventide.functions.once import computed_once, handle_errors
 
 CLICK_WEIGHT = 0.8
 STAY_WEIGHT = 0.8
@@ -24,12 +24,13 @@ VOTE_WEIGHT = 1.0
 BEHAVIOR_COLUMNS = ["page_id", "clicks", "stay_minutes", "vote"]
 
 
-def parse_behavior(df: DataFrame, value: str = "value") -> DataFrame:
+def parse_behavior(df: DataFrame, value: str = "value", on_error: str = "keep") -> DataFrame:
     """Add ``page_id``, ``clicks``, ``stay_minutes``, ``vote`` and ``error``.
 
     ``error`` is null for a valid message and otherwise names why it does not
     parse; the typed fields are null for invalid messages. The split and the
-    number parsing each run once per row.
+    number parsing each run once per row. ``on_error`` is ``keep``, ``drop``
+    or ``fail`` (see :func:`eventide.functions.once.handle_errors`).
     """
     fields = computed_once(df, _fields=split_fields(F.col(value), "|"))
     f = F.col("_fields")
@@ -47,14 +48,14 @@ def parse_behavior(df: DataFrame, value: str = "value") -> DataFrame:
         .when(F.col("_vote").isNull(), F.lit("vote is not a number"))
     )
     ok = error.isNull()
-    return typed.select(
+    return handle_errors(typed.select(
         *[c for c in df.columns],
         F.when(ok, F.get(f, 0)).alias("page_id"),
         F.when(ok, F.col("_clicks")).alias("clicks"),
         F.when(ok, F.col("_stay")).alias("stay_minutes"),
         F.when(ok, F.col("_vote")).alias("vote"),
         error.alias("error"),
-    )
+    ), on_error)
 
 
 def behavior_score(clicks: Column, stay: Column, vote: Column,
@@ -70,6 +71,19 @@ def score_events(df: DataFrame, weights: tuple[float, float, float] = (CLICK_WEI
     return df.withColumn("score", behavior_score(F.col("clicks"), F.col("stay_minutes"), F.col("vote"), weights))
 
 
+def running_totals(df: DataFrame, key: str, value: str, name: str = "total") -> DataFrame:
+    """All-time sum of ``value`` per ``key``. On a stream this is a stateful
+    aggregation whose totals never expire; on a table, a plain sum."""
+    return df.groupBy(key).agg(F.sum(value).alias(name))
+
+
+def with_opening_totals(totals: DataFrame, seed: DataFrame, key: str, value: str) -> DataFrame:
+    """Add opening totals (a null counts as 0) to a table of totals; keys
+    only in ``seed`` appear with their opening total."""
+    opening = seed.select(key, F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias(value))
+    return running_totals(totals.select(key, value).unionByName(opening), key, value, value)
+
+
 def page_totals(scores: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Popularity per page: sum of scores on top of opening totals.
 
@@ -79,11 +93,9 @@ def page_totals(scores: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     before the shuffle.
     """
     contributions = scores.select("page_id", F.col("score").alias("popularity"))
-    if seed is not None:
-        contributions = contributions.unionByName(
-            seed.select("page_id", F.coalesce(F.col("popularity").cast("double"), F.lit(0.0)).alias("popularity"))
-        )
-    return contributions.groupBy("page_id").agg(F.sum("popularity").alias("popularity"))
+    if seed is None:
+        return running_totals(contributions, "page_id", "popularity", "popularity")
+    return with_opening_totals(contributions, seed, "page_id", "popularity")
 
 
 def top_pages(totals: DataFrame, k: int = 10) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.json import epoch_millis_field, json_type, number_field, parse_payload, string_field
-from eventide.functions.once import computed_once
+from eventide.functions.once import computed_once, handle_errors
 
 CLICK_COLUMNS = ["uid", "event_time", "os_type", "click_count"]
 
 
-def parse_clicks(df: DataFrame, value: str = "value") -> DataFrame:
+def parse_clicks(df: DataFrame, value: str = "value", on_error: str = "keep") -> DataFrame:
     """Add ``uid``, ``event_time``, ``os_type``, ``click_count`` and ``error``
     (null when valid; typed fields are null for invalid messages)."""
     payload = computed_once(df, _json=parse_payload(F.col(value)))
@@ -42,14 +42,14 @@ def parse_clicks(df: DataFrame, value: str = "value") -> DataFrame:
         .when(count_int.isNull(), F.lit("click_count out of range"))
     )
     ok = error.isNull()
-    return fields.select(
+    return handle_errors(fields.select(
         *df.columns,
         F.when(ok, F.col("_uid")).alias("uid"),
         F.when(ok, F.col("_time")).alias("event_time"),
         F.when(ok, F.col("_os")).alias("os_type"),
         F.when(ok, count_int).alias("click_count"),
         error.alias("error"),
-    )
+    ), on_error)
 
 
 def clicks_per_user(clicks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

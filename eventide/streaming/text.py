@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators import counts as ops
 from eventide.sources.feeds import TOPIC_RECORD_KEY
+from eventide.sources.files import stream_socket
 from eventide.sources.sinks import publish, write_batch_deltas
 from eventide.streaming.popularity import dedup_stream
 from eventide.streaming.runner import per_batch, start, with_metrics
@@ -32,6 +33,18 @@ def start_file_word_counts(lines: DataFrame, out: str, checkpoint: str, sep: str
     return start(per_batch(source, emit), checkpoint, every, available_now)
 
 
+def start_socket_word_counts(spark: SparkSession, host: str, port: int, out: str, checkpoint: str, sep: str = ",",
+                             every: str | None = "5 seconds") -> StreamingQuery:
+    """Comma token counts per micro-batch over lines read from a socket, for
+    development: a socket cannot replay, so a restart loses unread lines."""
+    lines = stream_socket(spark, host, port)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch_deltas(ops.word_counts(ops.tokens(batch, sep)), out, batch_id)
+
+    return start(per_batch(lines, emit), checkpoint, every)
+
+
 def start_topic_word_counts(feed: DataFrame, out: str, checkpoint: str, sep: str = " ",
                             stop: tuple[str, ...] = ops.STOP_TOKENS, available_now: bool = False,
                             every: str | None = None) -> StreamingQuery:

@@ -122,3 +122,19 @@ def test_word_counts(spark):
     assert got == {"你好": 2, "Message:": 1, "a": 1, "": 1, "b": 1}
     tagged = counts.tag_messages(spark.createDataFrame([("a",), ("",), (None,)], "value string")).collect()
     assert [r.value for r in tagged] == ["a--read", "--read", None]
+
+
+def test_bad_record_policies(spark):
+    df = feed(spark, ["page7|2|3.0|1", "page7|2"])
+    assert behavior.parse_behavior(df, on_error="keep").count() == 2
+    assert behavior.parse_behavior(df, on_error="drop").count() == 1
+    with pytest.raises(Exception, match="bad record"):
+        behavior.parse_behavior(df, on_error="fail").collect()
+    assert behavior.parse_behavior(feed(spark, ["page7|2|3.0|1"]), on_error="fail").count() == 1
+
+
+def test_opening_totals(spark):
+    totals = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    seed = spark.createDataFrame([("b", None), ("c", -1.0)], "k string, v double")
+    got = {r.k: r.v for r in behavior.with_opening_totals(totals, seed, "k", "v").collect()}
+    assert got == {"a": 1.0, "b": 2.0, "c": -1.0}
