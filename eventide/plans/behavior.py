@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import behavior as ops
 from eventide.plans import table
 from eventide.session import scratch_path
-from eventide.sources.feeds import by_record, distinct_records
+from eventide.sources.feeds import distinct_records, spread
 from eventide.sources.sinks import REJECTED, VALID, read_quarantined, write_quarantined
 
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "page_id", "clicks", "stay_minutes", "vote", "msg_time"]
@@ -17,18 +17,17 @@ REJECT_COLUMNS = ["msg_partition", "msg_offset", "value", "error"]
 
 def parsed_behavior(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct behaviour record, parsed, with its ``error`` (null when valid)."""
-    log = by_record(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"))
+    log = spread(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"))
     return distinct_records(ops.parse_behavior(log))
 
 
 def scored_behavior(spark: SparkSession, base: str) -> DataFrame:
     """Valid distinct behaviour records with their score.
 
-    The feed is hash-partitioned on the record key once; parsing then runs in
-    parallel and copies of a record meet in the same task, so the
-    de-duplication adds no shuffle.
+    Parsing runs before de-duplication, so the shuffle carries typed fields
+    rather than payload text, and copies are first collapsed inside each task.
     """
-    log = by_record(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"))
+    log = spread(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"))
     parsed = ops.parse_behavior(log).where(F.col("error").isNull())
     scored = ops.score_events(parsed).select("msg_partition", "msg_offset", "page_id", "score", "msg_time")
     return distinct_records(scored)

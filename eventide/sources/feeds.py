@@ -28,17 +28,6 @@ def record_key(df: DataFrame) -> list[str]:
     return list(TOPIC_RECORD_KEY if "topic" in df.columns else RECORD_KEY)
 
 
-def by_record(df: DataFrame) -> DataFrame:
-    """Hash-partition a feed on its record key.
-
-    Keys are unique per record, so partitions are even whatever the skew of
-    the payload (a hot page or user). Parsing then runs in parallel, and a
-    later :func:`distinct_records` on columns that include the key needs no
-    further shuffle: copies of a record already share a partition.
-    """
-    return df.repartition(*record_key(df))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the cluster has
     cores (a small file is one split), so per-row work runs in parallel.
@@ -55,8 +44,10 @@ def distinct_records(df: DataFrame) -> DataFrame:
     Copies of a record are exact, so whole-row de-duplication keeps exactly
     one row per record key. Call it after narrowing a feed to the columns a
     job needs (and, where a parse shrinks rows, after parsing). It plans as a
-    hash aggregate with a map-side combine, shuffled on a hash of the row,
-    which includes the unique record key and so spreads evenly whatever the
-    skew of the payload.
+    hash aggregate with a map-side combine: copies are collapsed inside each
+    task before the shuffle, so even a record repeated a huge number of times
+    sends at most one row per task. The shuffle hashes the whole row, which
+    includes the unique record key, so it spreads evenly whatever the skew of
+    the payload.
     """
     return df.distinct()
