@@ -43,12 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach, and it
-    is only read here. When it is unset (local runs and tests) a fresh folder
-    is created and registered as the session's checkpoint directory.
+    is only read here; it must be set. When it is unset in local mode (local
+    runs and tests) a fresh folder is created and registered as the
+    session's checkpoint directory.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
