@@ -24,12 +24,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def well_formed_pairs(value: Column) -> Column:
+    """Array of ``[key, value]`` for the well-formed public segments, in
+    record order (keys may repeat)."""
+    segments = F.filter(F.split(value, "&", -1), lambda s: ~s.startswith("__"))
+    parts = F.transform(segments, lambda s: F.split(F.rtrim(s, F.lit("=")), "=", -1))
+    return F.filter(parts, lambda p: F.size(p) == 2)
+
+
 def attribute_pairs(value: Column) -> Column:
     """Array of ``struct(k, i, v)`` for the well-formed public segments,
     sorted by key and then position ``i``."""
-    segments = F.filter(F.split(value, "&", -1), lambda s: ~s.startswith("__"))
-    parts = F.transform(segments, lambda s: F.split(F.rtrim(s, F.lit("=")), "=", -1))
-    valid = F.filter(parts, lambda p: F.size(p) == 2)
+    valid = well_formed_pairs(value)
     tagged = F.transform(
         valid,
         lambda p, i: F.struct(p[0].alias("k"), i.alias("i"), p[1].alias("v")),
@@ -59,3 +65,12 @@ def attribute_map(value: Column) -> Column:
     """``MAP<STRING,STRING>`` of the public, well-formed attributes of a
     key-value record; null for a null record."""
     return last_wins_map(attribute_pairs(value))
+
+
+def map_of_pairs(pairs: Column, value: Column) -> Column:
+    """The attribute map from precomputed :func:`well_formed_pairs`: built
+    directly when no key repeats (the common case), and through the sorted
+    last-wins path otherwise."""
+    keys = F.transform(pairs, lambda p: p[0])
+    direct = F.map_from_arrays(keys, F.transform(pairs, lambda p: p[1]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(pairs), direct).otherwise(attribute_map(value))

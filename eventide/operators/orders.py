@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import parse_double, parse_int, parse_long
-from eventide.functions.kv import attribute_map
+from eventide.functions.kv import map_of_pairs, well_formed_pairs
 from eventide.functions.once import computed_once
 from eventide.functions.time import day_label, minute_label, order_timestamp
 
@@ -41,8 +41,10 @@ def non_empty(df: DataFrame, value: str = "value") -> DataFrame:
 
 def kv_records(df: DataFrame, value: str = "value", attrs: str = "attrs") -> DataFrame:
     """Add the ``attrs`` map of each record's public, well-formed attributes,
-    computed once per row."""
-    return computed_once(df, **{attrs: attribute_map(F.col(value))})
+    computed once per row (records without repeated keys skip the sort)."""
+    pairs = computed_once(df, _pairs=well_formed_pairs(F.col(value)))
+    mapped = computed_once(pairs, **{attrs: map_of_pairs(F.col("_pairs"), F.col(value))})
+    return mapped.drop("_pairs")
 
 
 def attribute(attrs: str, key: str) -> Column:

@@ -100,3 +100,13 @@ def test_order_time(spark):
     assert (rows["2024-03-06 16:19:55.055"].d, rows["2024-03-06 16:19:55.055"].h) == ("20240306", "16:19")
     assert rows["2024-02-30 00:00:00"].ts is None and rows["2024-02-30 00:00:00"].d is None
     assert rows["2024-03-06 16:19"].ts is None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="ab=&_", max_size=12), min_size=1, max_size=80))
+def test_kv_records_match_model(spark, values):
+    from eventide.operators.orders import kv_records
+
+    rows = kv_records(one_column(spark, values)).collect()
+    for r in rows:
+        assert r.attrs == kv_model(r.value), r.value
