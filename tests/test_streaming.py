@@ -115,3 +115,17 @@ def test_point_stream(spark, scratch):
         q.awaitTermination()
     assert sorted((r.line_no, r.cluster) for r in spark.read.parquet(out).collect()) == [(1, 0), (2, 1)]
     assert [r.line_no for r in spark.read.parquet(rej).collect()] == [3]
+
+
+def test_running_totals_upsert_and_rank(spark, scratch):
+    seed = spark.createDataFrame([("page1", 1.0)], "page_id string, popularity double")
+    folder = os.path.join(scratch, "feed")
+    land(spark, folder, 0, feed_rows(0, ["a|1|1|1", "b|1|1|0", "a|1|1|1"]), FEED_SCHEMA)
+    out, ck = os.path.join(scratch, "totals"), os.path.join(scratch, "ck")
+    spop.start_running_totals(stream_feed(spark, folder + "/batch-*"), out, ck, available_now=True).awaitTermination()
+    land(spark, folder, 1, feed_rows(0, ["a|1|1|1"]) + feed_rows(10, ["b|5|5|1"]), FEED_SCHEMA)
+    spop.start_running_totals(stream_feed(spark, folder + "/batch-*"), out, ck, available_now=True).awaitTermination()
+    got = {r.page_id: (round(r.popularity, 6), r.events) for r in spop.read_running_totals(spark, out).collect()}
+    assert got == {"a": (5.2, 2), "b": (10.6, 2)}
+    ranked = [(r["rank"], r.page_id) for r in spop.rank_running_totals(spark, out, seed).collect()]
+    assert ranked == [(1, "b"), (2, "a"), (3, "page1")]
