@@ -69,3 +69,12 @@ def test_page_totals_add_up(spark, odd):
     opening = sum(r["popularity"] or 0.0 for r in seed)
     total = sum(r.popularity for r in behavior.page_totals_with_seed(spark, odd).collect())
     assert total == pytest.approx(scores + opening, rel=1e-9)
+
+
+def test_feed_reject_counts_add_up(spark, odd):
+    counts = {}
+    for r in text.feed_reject_counts(spark, odd).collect():
+        counts[r.feed] = counts.get(r.feed, 0) + r.records
+    assert counts["behavior_log"] == behavior.behavior_rejects(spark, odd).count()
+    assert counts["click_log"] == clicks.click_rejects(spark, odd).count()
+    assert counts["order_log"] == orders.order_record_rejects(spark, odd).count()
