@@ -69,7 +69,9 @@ def with_metrics(df: DataFrame, name: str, *extra: Column) -> DataFrame:
 def batch_metrics(spark: SparkSession, query: StreamingQuery, name: str | None = None) -> DataFrame:
     """One row per micro-batch the query reported: ``batch_id``,
     ``input_rows``, ``processing_ms`` and, for an observed metric ``name``,
-    ``observed_rows``. Progress reports are small driver-side records."""
+    ``observed_rows``. Progress reports are small driver-side records; a
+    query keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` of
+    them (set it before starting the query to keep more)."""
     rows = []
     for p in query.recentProgress:
         observed = (p.get("observedMetrics") or {}).get(name or "", {}) if name else {}
