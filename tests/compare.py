@@ -54,4 +54,4 @@ def diff(spark_df, duck_relation, show: int = 5) -> str | None:
     only_a = list((a - b).elements())[:show]
     only_b = list((b - a).elements())[:show]
     return (f"rows {sum(a.values())} vs {sum(b.values())}; only in spark: {only_a}; "
-            f"only in reference: {only_b}")
+            f"only in SQL result: {only_b}")
