@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import behavior as ops
 from eventide.plans import table
 from eventide.session import scratch_path
-from eventide.sources.feeds import distinct_records, spread
+from eventide.sources.feeds import RECORD_KEY, distinct_records, spread
 from eventide.sources.sinks import VALID, read_quarantined, write_quarantined
 
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "page_id", "clicks", "stay_minutes", "vote", "msg_time"]
@@ -17,7 +17,7 @@ REJECT_COLUMNS = ["msg_partition", "msg_offset", "value", "error"]
 
 def parsed_behavior(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct behaviour record, parsed, with its ``error`` (null when valid)."""
-    log = spread(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"))
+    log = spread(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"), RECORD_KEY)
     return distinct_records(ops.parse_behavior(log))
 
 
@@ -27,7 +27,7 @@ def scored_behavior(spark: SparkSession, base: str) -> DataFrame:
     Parsing runs before de-duplication, so the shuffle carries typed fields
     rather than payload text, and copies are first collapsed inside each task.
     """
-    log = spread(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"))
+    log = spread(table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time"), RECORD_KEY)
     parsed = ops.parse_behavior(log).where(F.col("error").isNull())
     scored = ops.score_events(parsed).select("msg_partition", "msg_offset", "page_id", "score", "msg_time")
     return distinct_records(scored)

@@ -9,6 +9,8 @@ every job counts a record once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECORD_KEY = ("msg_partition", "msg_offset")
@@ -28,13 +30,19 @@ def record_key(df: DataFrame) -> list[str]:
     return list(TOPIC_RECORD_KEY if "topic" in df.columns else RECORD_KEY)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has
-    cores (a small file is one split), so per-row work runs in parallel.
-    Large inputs already have many splits and are left as they are."""
+def spread(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores
+    (a small file is one split), so per-row work runs in parallel. Large
+    inputs already have many splits and are left as they are.
+
+    With ``by`` (a feed's record key) the rows are hash-partitioned on it, so
+    a later :func:`distinct_records` finds copies together and needs no
+    shuffle of its own; this only happens for inputs small enough that a
+    skewed key cannot overload a task.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *by)
     return df
 
 
