@@ -92,3 +92,31 @@ def keyed_messages(clicks: DataFrame, key: str = "uid", value: str = "value") ->
     """Messages keyed by user id with the original payload, so that a
     keyed topic keeps each user's events in one partition."""
     return clicks.select("msg_partition", "msg_offset", F.col(key).alias("key"), F.col(value).alias("value"))
+
+
+def delivery_delay(clicks: DataFrame, late_after: str = "10 minutes", accuracy: int = 1000) -> DataFrame:
+    """How long click events take to arrive, per UTC hour of arrival.
+
+    ``delay`` is message time minus event time in seconds (negative when a
+    client clock runs ahead). Per hour: ``events``, approximate median and
+    99th percentile delay, and ``late_events`` arriving more than
+    ``late_after`` after they happened, the events a watermark of that size
+    would drop. Use it to choose the watermark of event-time windows.
+    """
+    delay = (F.unix_micros("msg_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    limit = F.lit(_interval_seconds(late_after))
+    q = F.percentile_approx("delay", [0.5, 0.99], accuracy)
+    return (
+        clicks.where(F.col("event_time").isNotNull())
+        .select(F.window("msg_time", "1 hour")["start"].alias("hour"), delay.alias("delay"))
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("events"), q.alias("q"), F.count_if(F.col("delay") > limit).alias("late_events"))
+        .select("hour", "events", F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p99_delay_s"), "late_events")
+    )
+
+
+def _interval_seconds(text: str) -> float:
+    """Seconds in a duration such as ``"10 minutes"`` or ``"30 seconds"``."""
+    amount, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return float(amount) * scale

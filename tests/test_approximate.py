@@ -92,3 +92,22 @@ def test_fixed_centres_by_brute_force(spark, base):
         d = ((np.array(f) - c) ** 2).sum(1)
         assert got[k][0] == int(d.argmin()) and got[k][1] == pytest.approx(d.min())
     assert cops.ordered_centres(clustering.FIXED_CENTRES) == clustering.FIXED_CENTRES
+
+
+def test_click_delivery_delay(spark, base):
+    times = {(r["msg_partition"], r["msg_offset"]): r["msg_time"]
+             for r in pq.read_table(os.path.join(base, "click_log.parquet"),
+                                    columns=["msg_partition", "msg_offset", "msg_time"]).to_pylist()}
+    delays = defaultdict(list)
+    for r in clicks.click_events(spark, base).where("event_time is not null").collect():
+        arrived = times[(r.msg_partition, r.msg_offset)].replace(tzinfo=None)
+        delays[arrived.replace(minute=0, second=0, microsecond=0)].append((arrived - r.event_time).total_seconds())
+    rows = clicks.click_delivery_delay(spark, base).collect()
+    assert {r.hour for r in rows} == set(delays)
+    for r in rows:
+        values = sorted(delays[r.hour])
+        n = len(values)
+        assert r.events == n and r.late_events == sum(v > 600 for v in values)
+        for q, got in ((0.5, r.p50_delay_s), (0.99, r.p99_delay_s)):
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-6]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, math.floor(0.01 * n))
