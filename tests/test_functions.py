@@ -110,3 +110,47 @@ def test_kv_records_match_model(spark, values):
     rows = kv_records(one_column(spark, values)).collect()
     for r in rows:
         assert r.attrs == kv_model(r.value), r.value
+
+
+def behavior_model(value):
+    """Plain-Python model of a behaviour message: (page_id, score) or None."""
+    import re
+
+    import numpy as np
+
+    if value is None:
+        return None
+    fields = java_split(value, "|")
+    if len(fields) < 4:
+        return None
+    nums = []
+    for f in fields[1:4]:
+        if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", f):
+            return None
+        x = np.float32(float(f.strip()))
+        if not np.isfinite(x):
+            return None
+        nums.append(float(x))
+    return fields[0], 0.8 * nums[0] + 0.8 * nums[1] + nums[2]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(
+    st.text(alphabet="p1.|e- x", max_size=14),
+    st.builds(lambda p, a, b, c, tail: f"{p}|{a}|{b}|{c}{tail}",
+              st.text(alphabet="pgA", max_size=3),
+              st.sampled_from(["1", " 2 ", "3.5", "4e0", "x", "", "-1"]),
+              st.floats(0, 5, allow_nan=False).map(lambda v: f"{v:.5f}"),
+              st.sampled_from(["1", "0", "-1", " 1", "1e1"]),
+              st.sampled_from(["", "|", "|x", "||"]))), min_size=1, max_size=60))
+def test_behavior_parse_matches_model(spark, values):
+    from eventide.operators.behavior import parse_behavior, score_events
+
+    rows = score_events(parse_behavior(one_column(spark, values))).collect()
+    for r in rows:
+        expected = behavior_model(r.value)
+        if expected is None:
+            assert r.error is not None, r.value
+        else:
+            assert r.error is None and r.page_id == expected[0], r.value
+            assert abs(r.score - expected[1]) <= 1e-9 * max(1.0, abs(expected[1])), r.value
