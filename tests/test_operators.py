@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.operators import behavior, clicks, counts, orders
 from eventide.sources.feeds import distinct_records
