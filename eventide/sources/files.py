@@ -24,10 +24,13 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     """Lines of newly arrived text files as a stream: ``file_name``,
     ``file_time`` (the file's modification time) and ``value``.
 
-    ``path`` may be a folder or a glob such as ``landing/*/*.log``. With
-    ``root`` given, ``file_name`` is the path relative to it.
+    ``path`` may be a folder (searched recursively, for dated subfolders) or
+    a glob such as ``landing/*/*.log``. With ``root`` given, ``file_name`` is
+    the path relative to it.
     """
     reader = spark.readStream.format("text")
+    if not any(ch in path for ch in "*?[{"):
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.load(path)
