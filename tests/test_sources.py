@@ -31,3 +31,19 @@ def test_interval_trigger_and_console(spark, scratch):
         assert q.isActive and q.lastProgress is not None
     finally:
         q.stop()
+
+
+def test_socket_stream_is_defined_without_connecting(spark):
+    from eventide.sources.files import stream_socket
+
+    lines = stream_socket(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_payloads_and_record_counts(spark):
+    from eventide.operators.counts import payloads, record_counts
+
+    df = spark.createDataFrame([("k", "a"), (None, "b"), ("k", None)], "msg_key string, value string")
+    assert payloads(df).columns == ["value"]
+    assert record_counts(df).first().records == 3
+    assert {r.msg_key: r.records for r in record_counts(df, ["msg_key"]).collect()} == {"k": 2, None: 1}
