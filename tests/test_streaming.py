@@ -129,3 +129,18 @@ def test_running_totals_upsert_and_rank(spark, scratch):
     assert got == {"a": (5.2, 2), "b": (10.6, 2)}
     ranked = [(r["rank"], r.page_id) for r in spop.rank_running_totals(spark, out, seed).collect()]
     assert ranked == [(1, "b"), (2, "a"), (3, "page1")]
+
+
+def test_totals_do_not_depend_on_batch_cuts(spark, scratch):
+    values = [f"p{i % 4}|{i % 5 + 1}|{i / 7:.3f}|{(i % 3) - 1}" for i in range(30)] + ["bad", None]
+    rows = feed_rows(0, values) + feed_rows(3, values[3:6])  # the last rows repeat records 3-5
+    results = []
+    for cuts in ([rows], [rows[:10], rows[10:25], rows[25:]]):
+        folder = os.path.join(scratch, f"feed{len(cuts)}")
+        for i, part in enumerate(cuts):
+            land(spark, folder, i, part, FEED_SCHEMA)
+        out = os.path.join(scratch, f"totals{len(cuts)}")
+        spop.start_running_totals(stream_feed(spark, folder + "/batch-*"), out, os.path.join(scratch, f"ck{len(cuts)}"),
+                                  available_now=True).awaitTermination()
+        results.append({r.page_id: (round(r.popularity, 9), r.events) for r in spop.read_running_totals(spark, out).collect()})
+    assert results[0] == results[1] and sum(e for _, e in results[0].values()) == 30
