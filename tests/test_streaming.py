@@ -144,3 +144,24 @@ def test_totals_do_not_depend_on_batch_cuts(spark, scratch):
                                   available_now=True).awaitTermination()
         results.append({r.page_id: (round(r.popularity, 9), r.events) for r in spop.read_running_totals(spark, out).collect()})
     assert results[0] == results[1] and sum(e for _, e in results[0].values()) == 30
+
+
+def test_watermarked_click_windows_drop_late_events(spark, scratch):
+    # Made-up click payloads for the test, with event times in epoch milliseconds.
+    def click(uid, count, hh, mm, ss):
+        ms = int(dt.datetime(2026, 3, 1, hh, mm, ss, tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return f'{{"uid":"{uid}","click_count":{count},"event_time":"{ms}"}}'
+
+    folder = os.path.join(scratch, "feed")
+    land(spark, folder, 0, feed_rows(0, [click("u1", 1, 10, 0, 30), click("u1", 2, 10, 5, 10)]), FEED_SCHEMA)
+    land(spark, folder, 1, feed_rows(10, [click("u1", 3, 10, 30, 0)]), FEED_SCHEMA)
+    land(spark, folder, 2, feed_rows(20, [click("u1", 5, 10, 45, 0)]), FEED_SCHEMA)
+    # Spark filters late rows with the previous batch's watermark: by batch 3
+    # that is 10:20 (10:30 minus 10 minutes), so this 10:00 event is dropped.
+    land(spark, folder, 3, feed_rows(30, [click("u1", 4, 10, 0, 40)]), FEED_SCHEMA)
+    out = os.path.join(scratch, "windows")
+    sclicks.start_click_windows(stream_feed(spark, folder + "/batch-*"), out, os.path.join(scratch, "ck"),
+                                available_now=True).awaitTermination()
+    got = {r.window_start.strftime("%H:%M"): (r.clicks, r.events) for r in spark.read.parquet(out).collect()}
+    assert got["10:00"] == (1, 1) and got["10:05"] == (2, 1)
+    assert set(got) <= {"10:00", "10:05", "10:30"}
