@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytetext import Rolling, joined, lower, mix, slices, words
+from eventide.llm.bytetext import Rolling, joined, lower, mix, packed, slices, unpacked, words
 from eventide.llm.tables import documents
 
 #: Hash of the token that ends every text; it is also the state in which a text begins.
@@ -53,7 +53,7 @@ def _dealt(grams: np.ndarray, counts: np.ndarray, buckets: int, chunk: int) -> p
     return pa.table({
         "bucket": pa.array(range(buckets), pa.int32()), "chunk": pa.array([chunk] * buckets, pa.int32()),
         "grams": pa.array([g.tobytes() for g, _ in split], pa.binary()),
-        "counts": pa.array([c.astype(np.int32).tobytes() for _, c in split], pa.binary())})
+        "counts": pa.array([packed(c.astype(np.int32).tobytes()) for _, c in split], pa.binary())})
 
 
 _REQUEST = "bucket int, chunk int, grams binary, counts binary"
@@ -62,7 +62,7 @@ _REQUEST = "bucket int, chunk int, grams binary, counts binary"
 def _sums(requests: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Grams of each request of one bucket, all distinct grams, and their counts over the corpus."""
     asked = [np.frombuffer(g.as_py(), np.uint64) for g in requests["grams"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.int32) for c in requests["counts"]])
+    counts = np.concatenate([np.frombuffer(unpacked(c.as_py()), np.int32) for c in requests["counts"]])
     return asked, *tally(np.concatenate(asked), counts)
 
 
@@ -70,7 +70,7 @@ def _vocabulary(docs: DataFrame, buckets: int) -> tuple[int, int]:
     """Number of tokens in training texts, and of distinct ones."""
 
     def ask(batches):
-        for part in slices(batches, "text", 16 << 20):
+        for part in slices(batches, "text", 8 << 20):
             found, sizes = tokens(part.column("text"))
             grams, counts = tally(found, np.repeat(part.column("train").to_numpy(zero_copy_only=False), sizes))
             yield from _dealt(grams[counts > 0], counts[counts > 0], buckets, 0).to_batches()
@@ -109,7 +109,7 @@ class Automaton:
         return count, np.log10(root), np.log10(arc + failure * root)
 
 
-def score(docs: DataFrame, strength: float = 300.0, chunk_bytes: int = 12 << 20) -> DataFrame:
+def score(docs: DataFrame, strength: float = 300.0, chunk_bytes: int = 6 << 20) -> DataFrame:
     """Log probability (base 10) of each text of (``doc_id``, ``text``, ``train``).
 
     Rows with ``train`` teach the model. Returns ``doc_id``, ``train``,
@@ -136,13 +136,13 @@ def score(docs: DataFrame, strength: float = 300.0, chunk_bytes: int = 12 << 20)
 
     def answer(requests: pa.Table) -> pa.Table:
         asked, grams, counts = _sums(requests)
-        found = [counts[np.searchsorted(grams, a)].astype(np.int64).tobytes() for a in asked]
+        found = [packed(counts[np.searchsorted(grams, a)].astype(np.int32).tobytes()) for a in asked]
         return pa.table({"bucket": requests["bucket"], "chunk": requests["chunk"], "counts": pa.array(found, pa.binary())})
 
     def walk(texts: pa.Table, answers: pa.Table) -> pa.Table:
         found, sizes, grams = grams_of(texts)
-        counts = [c.as_py() for c in answers.sort_by("bucket")["counts"]]
-        model = Automaton(np.unique(grams), np.frombuffer(b"".join(counts), np.int64), n, v, strength)
+        counts = [np.frombuffer(unpacked(c.as_py()), np.int32) for c in answers.sort_by("bucket")["counts"]]
+        model = Automaton(np.unique(grams), np.concatenate(counts), n, v, strength)
         count, base, full = model.walk(found)
         at = np.cumsum(sizes) - sizes
         return pa.table({

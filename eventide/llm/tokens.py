@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.bytetext import ranges, slices
+from eventide.llm.bytetext import packed, ranges, slices, unpacked
 from eventide.llm.tables import checkpointed, documents
 
 CHUNK_BYTES = 32 << 20
@@ -29,16 +29,6 @@ CHUNK_BYTES = 32 << 20
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def packed(data: bytes) -> bytes:
-    """Compressed bytes after their own length, for columns that are shuffled or checkpointed."""
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes) -> bytes:
-    """Inverse of :func:`packed`."""
-    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-
-
 def numbers(data: bytes) -> np.ndarray:
     """32-bit integers from packed bytes."""
     return np.frombuffer(unpacked(data), np.int32)
