@@ -156,7 +156,7 @@ def _placed(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, n
     return data, bounds, text, bounds[text] + found["start"].to_numpy()
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 12 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 20) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a text with a smaller ``doc_id``, or further left in the
