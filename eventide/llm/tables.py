@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -21,13 +22,25 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "documents").select("doc_id", "text")
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new folder name under the checkpoint folder that all executors share.
+
+    The folder is removed when the Spark application ends.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` as Parquet to the shared checkpoint folder and continue from there.
 
     A lost executor then costs no more than the steps since this point.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = shared_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def per_text(df: DataFrame, schema: str, rows: Callable[[list[str]], Iterable[tuple]], *keep: str) -> DataFrame:
