@@ -20,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.bytetext import Rolling, joined, lower, mix, ranges, slices, words
+from eventide.llm.bytetext import Rolling, joined, lower, mix, packed, ranges, unpacked, words
 from eventide.llm.components import components
 from eventide.llm.tables import checkpointed, documents
 
 SHINGLE = 5
-#: A shingle is frequent with more than this share of all; so there are at most some million frequent ones.
-FREQUENT = 1 / (1 << 20)
 BLOCK = 512
 
 
@@ -65,30 +63,55 @@ def prefix_length(count: np.ndarray, percent: int) -> np.ndarray:
     return count - -(-count * percent // 100) + 1
 
 
-def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent shingles, by half their hash, with their counts over all texts."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, least = 1 + size // (12 << 20), max(2, int(size * FREQUENT / 6))  # a word takes some six bytes
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 12 << 20):
-            found, times = np.unique((shingles(part.column("text"))[0] >> np.uint64(32)).astype(np.uint32), return_counts=True)
-            cuts = np.searchsorted(found, [i * (1 << 32) // buckets for i in range(1, buckets)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int32()), pa.array([f.tobytes() for f in np.split(found, cuts)], pa.binary()),
-                 pa.array([t.astype(np.int32).tobytes() for t in np.split(times, cuts)], pa.binary())],
-                ["bucket", "shingles", "times"])
-
-    def count(asked: pa.Table) -> pa.Table:
-        found = np.concatenate([np.frombuffer(s.as_py(), np.uint32) for s in asked["shingles"]])
-        times = np.concatenate([np.frombuffer(t.as_py(), np.int32) for t in asked["times"]])
-        found, at = np.unique(found, return_inverse=True)
-        total = np.bincount(at, times, len(found)).astype(np.int64)
-        return pa.table({"shingle": found[total >= least].astype(np.int64), "total": total[total >= least]})
+def prefixes(docs: DataFrame, percent: int, chunk_bytes: int = 6 << 20) -> DataFrame:
+    """Of every text: ``doc_id``, ``n_shingles``, ``node``, and the part of its prefix that other texts hold too.
 
-    asked = docs.select("text").mapInArrow(ask, "bucket int, shingles binary, times binary")
-    frequent = asked.groupBy("bucket").applyInArrow(count, "shingle long, total long").toArrow().sort_by("shingle")
-    return frequent["shingle"].to_numpy().astype(np.uint32), frequent["total"].to_numpy()
+    Chunks of documents ask how many texts hold each of their shingles, by half
+    the shingle's hash, and get the counts back in the order asked. So the order
+    of shingles rests on the whole corpus, and no task needs a list of them all.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = 1 + size // chunk_bytes
+    texts = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")).groupBy("chunk")
+    cuts = [i * (1 << 32) // chunks for i in range(1, chunks)]
+
+    def halves(found: np.ndarray) -> np.ndarray:
+        return (found >> np.uint64(32)).astype(np.uint32)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        found, times = np.unique(halves(shingles(rows["text"])[0]), return_counts=True)
+        at = np.searchsorted(found, cuts)
+        return pa.table({
+            "bucket": pa.array(range(chunks), pa.int32()), "chunk": pa.array([rows["chunk"][0].as_py()] * chunks, pa.int32()),
+            "shingles": pa.array([f.tobytes() for f in np.split(found, at)], pa.binary()),
+            "times": pa.array([packed(t.astype(np.int32).tobytes()) for t in np.split(times, at)], pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        found = [np.frombuffer(s.as_py(), np.uint32) for s in asked["shingles"]]
+        times = np.concatenate([np.frombuffer(unpacked(t.as_py()), np.int32) for t in asked["times"]])
+        _, at = np.unique(np.concatenate(found), return_inverse=True)
+        total = np.bincount(at, times).astype(np.int32)[at]
+        parts = np.split(total, np.cumsum([len(f) for f in found])[:-1])
+        return pa.table({"bucket": asked["bucket"], "chunk": asked["chunk"],
+                         "times": pa.array([packed(t.tobytes()) for t in parts], pa.binary())})
+
+    def choose(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        found, count = shingles(rows["text"])
+        times = np.concatenate([np.frombuffer(unpacked(t.as_py()), np.int32) for t in answers.sort_by("bucket")["times"]])
+        held = times[np.unique(halves(found), return_inverse=True)[1]]
+        order = np.lexsort((found, held, np.repeat(np.arange(len(count)), count)))
+        text, place = ranges(np.where(count > 0, prefix_length(count, percent), 0))
+        prefix = order[(np.cumsum(count) - count)[text] + place]
+        shared = held[prefix] > 1
+        ends = np.r_[0, np.cumsum(np.bincount(text[shared], minlength=len(count)))]
+        return pa.table({
+            "doc_id": rows["doc_id"], "n_shingles": count, "node": node_of(found, count),
+            "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[prefix[shared]].view(np.int64)))})
+
+    asked = texts.applyInArrow(ask, "bucket int, chunk int, shingles binary, times binary")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "bucket int, chunk int, times binary")
+    return texts.cogroup(answers.groupBy("chunk")).applyInArrow(
+        choose, "doc_id long, n_shingles long, node long, prefix array<long>")
 
 
 class Block:
@@ -192,23 +215,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     them belongs to its group.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    common, times = frequent_shingles(docs)
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found, count = shingles(part.column("text"))
-            owner, half = np.repeat(np.arange(len(count)), count), (found >> np.uint64(32)).astype(np.uint32)
-            at = np.minimum(np.searchsorted(common, half), max(0, len(common) - 1))
-            weight = np.where(common[at] == half, times[at], 0) if len(common) else np.zeros(len(found))
-            order = np.lexsort((found, weight, owner))
-            text, place = ranges(np.where(count > 0, prefix_length(count, percent), 0))
-            prefix = found[order][(np.cumsum(count) - count)[text] + place].view(np.int64)
-            ends = np.r_[0, np.cumsum(np.bincount(text, minlength=len(count)))]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(count), pa.array(node_of(found, count)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix))], ["doc_id", "n_shingles", "node", "prefix"])
-
-    sets = checkpointed(docs.mapInArrow(prefixes, "doc_id long, n_shingles long, node long, prefix array<long>"))
+    sets = checkpointed(prefixes(docs, percent))
     linkable = sets.where("doc_id is not null and n_shingles > 0")
     cells = _cells(linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")))
     texts = docs.join(cells, "doc_id").repartition("near", "cell").sortWithinPartitions("near", "cell")
