@@ -24,7 +24,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges, before = checkpointed(edges), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         tied = F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("e")
         small = _to_least(large).select(tied).select(F.col("e.b").alias("a"), F.col("e.m").alias("b"))
         edges = checkpointed(small.where("a <> b").distinct())
