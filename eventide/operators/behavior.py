@@ -98,26 +98,6 @@ def page_totals(scores: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     return with_opening_totals(contributions, seed, "page_id", "popularity")
 
 
-def seeded_top_pages(totals: DataFrame, seed: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` of per-page totals (one row per page) plus opening totals,
-    without shuffling the totals.
-
-    For a seed small enough to broadcast (check its size first): seen pages
-    get their opening total through a broadcast join, seed-only pages are
-    found through a broadcast semi-join (at most one row per seed page), and
-    the ranking is a per-task top-k and a merge.
-    """
-    opening = seed.select("page_id", F.coalesce(F.col("popularity").cast("double"), F.lit(0.0)).alias("opening"))
-    seen = (
-        totals.join(F.broadcast(opening), "page_id", "left")
-        .select("page_id", (F.col("popularity") + F.coalesce("opening", F.lit(0.0))).alias("popularity"))
-    )
-    seeded_and_seen = totals.select("page_id").join(F.broadcast(opening.select("page_id")), "page_id", "left_semi")
-    seed_only = opening.join(F.broadcast(seeded_and_seen), "page_id", "left_anti").select(
-        "page_id", F.col("opening").alias("popularity"))
-    return top_pages(seen.unionByName(seed_only), k)
-
-
 def top_pages(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most popular pages with ``rank`` 1..k; ties by ``page_id``
     ascending (binary order). Runs as a per-partition top-k and a merge of

@@ -9,17 +9,11 @@ every job counts a record once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 RECORD_KEY = ("msg_partition", "msg_offset")
 TOPIC_RECORD_KEY = ("topic", "msg_partition", "msg_offset")
 
-# Inputs of at most this many splits (about 2 GB at the default split size)
-# may be spread by record key.
-KEYED_SPREAD_SPLITS = 16
-
 FEED_SCHEMA = "msg_partition INT, msg_offset BIGINT, msg_key STRING, value STRING, msg_time TIMESTAMP"
 TOPIC_FEED_SCHEMA = "topic STRING, " + FEED_SCHEMA
 
@@ -34,27 +28,6 @@ def record_key(df: DataFrame) -> list[str]:
     return list(TOPIC_RECORD_KEY if "topic" in df.columns else RECORD_KEY)
 
 
-def spread(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores
-    (a small file is one split), so per-row work runs in parallel. Large
-    inputs already have many splits and are left as they are.
-
-    With ``by`` (a feed's record key) an input of at most
-    ``KEYED_SPREAD_SPLITS`` splits is hash-partitioned on it, so a later
-    :func:`distinct_records` finds copies together and needs no shuffle of
-    its own; such an input is small enough that a record with many copies
-    cannot overload a task. Larger inputs are spread round-robin and keep the
-    de-duplication's map-side combine.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores:
-        return df
-    if by and splits <= KEYED_SPREAD_SPLITS:
-        return df.repartition(cores, *by)
-    return df.repartition(cores)
-
-
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per record.
 

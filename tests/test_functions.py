@@ -154,3 +154,15 @@ def test_behavior_parse_matches_model(spark, values):
         else:
             assert r.error is None and r.page_id == expected[0], r.value
             assert abs(r.score - expected[1]) <= 1e-9 * max(1.0, abs(expected[1])), r.value
+
+
+def test_only_whole_json_values_are_valid(spark):
+    """Text after the object, a second object, an extra brace and a repeated key (all made up) are rejected."""
+    from pyspark.sql import functions as F
+
+    from eventide.functions.json import parse_payload
+
+    rows = ['{"a":1}', ' {"a":1} ', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}}', '{"a":1}]', '{"a":1,"a":2}', "", None]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i INT, value STRING")
+    valid = df.where(parse_payload(F.col("value")).isNotNull()).orderBy("i").collect()
+    assert [r.i for r in valid] == [0, 1]

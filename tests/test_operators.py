@@ -137,12 +137,3 @@ def test_opening_totals(spark):
     seed = spark.createDataFrame([("b", None), ("c", -1.0)], "k string, v double")
     got = {r.k: r.v for r in behavior.with_opening_totals(totals, seed, "k", "v").collect()}
     assert got == {"a": 1.0, "b": 2.0, "c": -1.0}
-
-
-def test_seeded_top_pages_equals_re_aggregation(spark):
-    totals = spark.createDataFrame([("a", 5.0), ("b", 1.0), ("c", -3.0), ("d", 2.0)], "page_id string, popularity double")
-    seed = spark.createDataFrame([("b", 10.0), ("e", 4.0), ("f", None), ("c", 1.0)], "page_id string, popularity double")
-    fast = [tuple(r) for r in behavior.seeded_top_pages(totals, seed, 10).collect()]
-    slow = [tuple(r) for r in behavior.top_pages(behavior.page_totals(
-        totals.withColumnRenamed("popularity", "score"), seed), 10).collect()]
-    assert fast == slow == [(1, "b", 11.0), (2, "a", 5.0), (3, "e", 4.0), (4, "d", 2.0), (5, "f", 0.0), (6, "c", -2.0)]

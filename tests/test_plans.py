@@ -43,29 +43,3 @@ def test_scans_read_only_needed_columns(spark, base):
 def test_aggregations_combine_before_the_shuffle(spark, base):
     plan = plan_text(behavior.page_totals_with_seed(spark, base))
     assert "partial_sum" in plan
-
-
-def test_seeded_ranking_does_not_shuffle_totals(spark):
-    from eventide.operators.behavior import seeded_top_pages
-
-    totals = spark.range(1000).selectExpr("concat('p', id) as page_id", "cast(id as double) as popularity")
-    seed = spark.createDataFrame([("p1", 5.0), ("x", 1.0)], "page_id string, popularity double")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = plan_text(seeded_top_pages(totals, seed, 10))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
-
-
-def test_spread_by_key_only_for_small_inputs(spark):
-    from eventide.sources import feeds
-
-    small = spark.range(100).selectExpr("id as msg_partition", "id as msg_offset").coalesce(1)
-    assert "hashpartitioning" in plan_text(feeds.spread(small, feeds.RECORD_KEY)).lower()
-    wide = spark.range(0, 100, 1, feeds.KEYED_SPREAD_SPLITS + 1).selectExpr("id as msg_partition", "id as msg_offset")
-    cores = spark.sparkContext.defaultParallelism
-    if wide.rdd.getNumPartitions() < cores:
-        assert "roundrobinpartitioning" in plan_text(feeds.spread(wide, feeds.RECORD_KEY)).lower()
-    else:
-        assert feeds.spread(wide, feeds.RECORD_KEY) is wide
