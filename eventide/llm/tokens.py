@@ -1,10 +1,9 @@
 """Byte-pair encoding through a table of distinct words, and decoding by vocabulary.
 
-Texts are split into words once. What then travels is small: each task's list
-of distinct words, and for every document the positions of its words in that
-list. Equal words of all tasks meet in one bucket, where each is encoded a
-single time; the ids go back to the lists and from there, by position, to the
-documents.
+Texts are split into words. Each chunk of documents sends its list of distinct
+words to buckets, where equal words of all chunks meet and are encoded a single
+time. The ids come back in the order of the list and are joined to the texts by
+the positions of their words.
 """
 
 from __future__ import annotations
@@ -16,15 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.bytetext import packed, ranges, slices, unpacked
-from eventide.llm.tables import checkpointed, documents
+from eventide.llm.bytetext import packed, ranges, unpacked
+from eventide.llm.tables import documents
 
-CHUNK_BYTES = 32 << 20
 #: No token of a tokenizer that drops white space reaches across these gaps.
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,127 +36,67 @@ def from_numbers(values: list[int]) -> bytes:
     return packed(np.array(values, np.int32).tobytes())
 
 
-def _split(docs: DataFrame, keep: tuple[str, ...], buckets: int) -> DataFrame:
-    """Rows of two sorts: word lists (bucket >= 0), and documents as positions in them (bucket -1)."""
-    kept = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
+def _listed(texts: pa.ChunkedArray, buckets: int) -> tuple[list[list[int]], dict[int, list[str]]]:
+    """Texts as places in their list of distinct words; and that list, dealt to buckets by the words' checksums."""
+    places: dict[str, int] = {}
+    found = [[places.setdefault(w, len(places)) for w in WORDS.findall(t)] for t in texts.to_pylist()]
+    dealt: dict[int, list[str]] = {}
+    for word in places:
+        dealt.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
+    at, order = 0, np.empty(len(places), np.int64)
+    for bucket in sorted(dealt):
+        order[[places[w] for w in dealt[bucket]]] = np.arange(at, at := at + len(dealt[bucket]))
+    return [order[f] if f else order[:0] for f in found], dealt
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places: dict[str, int] = {}
-        held, chunk = 0, TaskContext.get().partitionId() << 32
-
-        def rows(which: list[int], kept: pa.Array, body: list[bytes], order: list[bytes | None]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * len(which), pa.int64()), pa.array(which, pa.int32()), kept,
-                 pa.array(body, pa.binary()), pa.array(order, pa.binary())], ["chunk", "bucket", "kept", "body", "places"])
-
-        def lists(kind: pa.DataType) -> pa.RecordBatch:
-            split: dict[int, list[str]] = {}
-            for word in places:
-                split.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
-            return rows([*split], pa.nulls(len(split), kind), [packed(" ".join(w).encode()) for w in split.values()],
-                        [from_numbers([places[w] for w in ws]) for ws in split.values()])
-
-        for part in slices(batches, "text"):
-            found = [from_numbers([places.setdefault(w, len(places)) for w in WORDS.findall(text)])
-                     for text in part.column("text").to_pylist()]
-            yield rows([-1] * len(found), part.column("kept"), found, [None] * len(found))
-            held += part.column("text").nbytes
-            if held >= CHUNK_BYTES:
-                yield lists(part.column("kept").type)
-                places.clear()
-                held, chunk = 0, chunk + 1
-        if places:
-            yield lists(part.column("kept").type)
-
-    kind = kept.schema["kept"].dataType.simpleString()
-    return kept.mapInArrow(run, f"chunk long, bucket int, kept {kind}, body binary, places binary")
-
-
-def _encode_lists(lists: DataFrame, vocabulary: str) -> DataFrame:
-    """Word lists with ids in place of words; equal words meet in one task and are encoded once."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[str, list[int]] = {}
-        bucket = None
-        for batch in batches:
-            counts, ids = [], []
-            for b, body in zip(batch.column("bucket").to_pylist(), batch.column("body").to_pylist(), strict=True):
-                if b != bucket:
-                    known, bucket = {}, b
-                words = unpacked(body).decode().split(" ")
-                new = [w for w in words if w not in known]
-                known.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
-                counts.append(from_numbers([len(known[w]) for w in words]))
-                ids.append(from_numbers([i for w in words for i in known[w]]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("chunk"), batch.column("places"), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
-                ["chunk", "places", "counts", "ids"])
-
-    by_bucket = lists.select("chunk", "bucket", "body", "places").repartition("bucket").sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(run, "chunk long, places binary, counts binary, ids binary")
-
-
-class _Lists:
-    """One chunk's word list: for each place in it, the ids of the word there."""
-
-    def __init__(self, rows: list[tuple[bytes, bytes, bytes]]):
-        places, counts, ids = ([numbers(r[i]) for r in rows] or [np.zeros(0, np.int32)] for i in range(3))
-        place, count = np.concatenate(places), np.concatenate(counts).astype(np.int64)
-        self.ids, self.starts, self.counts = np.concatenate(ids), np.zeros_like(count), np.zeros_like(count)
-        self.starts[place], self.counts[place] = np.cumsum(count) - count, count
-
-    def texts(self, bodies: list[bytes]) -> pa.Array:
-        """Ids of whole documents from the positions of their words."""
-        words = [numbers(b) for b in bodies]
-        where = np.concatenate(words)
-        word, step = ranges(self.counts[where])
-        flat = self.ids[self.starts[where][word] + step]
-        ends = np.r_[0, np.cumsum(self.counts[where])][np.r_[0, np.cumsum([len(w) for w in words])]]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
-
-
-def encode(docs: DataFrame, tokenizer_file: str, *keep: str, buckets: int = 64) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, *keep: str, chunk_bytes: int = 6 << 20) -> DataFrame:
     """Token ids of every whole text: the columns ``keep``, then ``ids``.
 
     For tokenizers that drop white space. Equals the tokenizer's own encoding of
     the text without added special tokens, truncation or padding. A null text
-    counts as empty and gets an empty list; repeated rows stay repeated. Raise
-    ``buckets`` where a corpus has over some hundred million distinct words.
+    counts as empty and gets an empty list; repeated rows stay repeated.
     """
     with open(tokenizer_file, encoding="utf-8") as fh:
         vocabulary = fh.read()
-    split = checkpointed(_split(docs, keep, buckets))
-    lists = _encode_lists(split.where("bucket >= 0"), vocabulary)
-    texts = split.where("bucket < 0").select("chunk", "kept", "body")
-    both = lists.unionByName(texts, allowMissingColumns=True).repartition("chunk")
-    both = both.sortWithinPartitions("chunk", F.col("ids").isNull())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, listed, table = None, [], None
-        for batch in batches:
-            chunks, bodies = batch.column("chunk").to_pylist(), batch.column("body").to_pylist()
-            words = [batch.column(c).to_pylist() for c in ("places", "counts", "ids")]
-            at = 0
-            while at < len(chunks):
-                if chunks[at] != chunk:
-                    chunk, listed, table = chunks[at], [], None
-                if bodies[at] is None:
-                    listed.append(tuple(c[at] for c in words))
-                    at += 1
-                    continue
-                table = table or _Lists(listed)
-                end = at + 1
-                while end < min(len(chunks), at + 64) and chunks[end] == chunk:
-                    end += 1
-                kept = batch.column("kept").slice(at, end - at)
-                yield pa.RecordBatch.from_arrays([*kept.flatten(), table.texts(bodies[at:end])], [*keep, "ids"])
-                at = end
-
+    texts = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
+    chunks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes
+    chunk = F.pmod(F.xxhash64("kept", "text"), F.lit(chunks)).cast("int")
+    texts = texts.withColumn("chunk", chunk).groupBy("chunk")
+
+    def ask(rows: pa.Table) -> pa.Table:
+        _, dealt = _listed(rows["text"], chunks)
+        return pa.table({
+            "bucket": pa.array(dealt, pa.int32()), "chunk": pa.array([rows["chunk"][0].as_py()] * len(dealt), pa.int32()),
+            "words": pa.array([packed(" ".join(w).encode()) for w in dealt.values()], pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        lists = [unpacked(w.as_py()).decode().split(" ") for w in asked["words"]]
+        distinct = list(dict.fromkeys(w for words in lists for w in words))
+        known = dict(zip(distinct, (e.ids for e in tokenizer.encode_batch(distinct, add_special_tokens=False)), strict=True))
+        return pa.table({
+            "bucket": asked["bucket"], "chunk": asked["chunk"],
+            "counts": pa.array([from_numbers([len(known[w]) for w in words]) for words in lists], pa.binary()),
+            "ids": pa.array([from_numbers([i for w in words for i in known[w]]) for words in lists], pa.binary())})
+
+    def join(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        words, _ = _listed(rows["text"], chunks)
+        answers = answers.sort_by("bucket")
+        none = np.zeros(0, np.int32)
+        counts = np.concatenate([none, *(numbers(c.as_py()) for c in answers["counts"])]).astype(np.int64)
+        ids = np.concatenate([none, *(numbers(i.as_py()) for i in answers["ids"])])
+        starts, where = np.cumsum(counts) - counts, np.concatenate(words)
+        word, step = ranges(counts[where])
+        ends = np.r_[0, np.cumsum(counts[where])][np.r_[0, np.cumsum([len(w) for w in words])]]
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[starts[where][word] + step]))
+        return pa.table([*rows["kept"].combine_chunks().flatten(), found], names=[*keep, "ids"])
+
+    answers = texts.applyInArrow(ask, "bucket int, chunk int, words binary").groupBy("bucket").applyInArrow(
+        answer, "bucket int, chunk int, counts binary, ids binary")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema.fields]
-    return both.mapInArrow(run, ", ".join([*fields, "ids array<int>"]))
+    return texts.cogroup(answers.groupBy("chunk")).applyInArrow(join, ", ".join([*fields, "ids array<int>"]))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, *keep: str) -> DataFrame:
