@@ -75,7 +75,11 @@ def encode(docs: DataFrame, tokenizer_file: str, *keep: str, chunk_bytes: int =
         tokenizer.no_padding()
         lists = [unpacked(w.as_py()).decode().split(" ") for w in asked["words"]]
         distinct = list(dict.fromkeys(w for words in lists for w in words))
-        known = dict(zip(distinct, (e.ids for e in tokenizer.encode_batch(distinct, add_special_tokens=False)), strict=True))
+        known = {}
+        for at in range(0, len(distinct), 2048):  # an encoding takes far more room than its ids
+            part = distinct[at : at + 2048]
+            encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update(zip(part, (e.ids for e in encoded), strict=True))
         return pa.table({
             "bucket": asked["bucket"], "chunk": asked["chunk"],
             "counts": pa.array([from_numbers([len(known[w]) for w in words]) for words in lists], pa.binary()),
