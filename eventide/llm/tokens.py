@@ -8,6 +8,7 @@ the positions of their words.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -26,6 +27,16 @@ from eventide.llm.tables import documents
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+@functools.cache
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    """The tokenizer of this Python worker. Spark runs a task on each core, so it gets no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def numbers(data: bytes) -> np.ndarray:
     """32-bit integers from packed bytes."""
     return np.frombuffer(unpacked(data), np.int32)
@@ -70,9 +81,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *keep: str, chunk_bytes: int =
             "words": pa.array([packed(" ".join(w).encode()) for w in dealt.values()], pa.binary())})
 
     def answer(asked: pa.Table) -> pa.Table:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(vocabulary)
         lists = [unpacked(w.as_py()).decode().split(" ") for w in asked["words"]]
         distinct = list(dict.fromkeys(w for words in lists for w in words))
         known = {}
@@ -115,7 +124,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, *keep: str) -> DataFrame:
     kept = encoded.select(*keep, F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer = _tokenizer(vocabulary)
         pieces = np.full(1 + max(tokenizer.get_vocab(True).values(), default=0), None, object)
         for piece, i in tokenizer.get_vocab(True).items():
             pieces[i] = piece
