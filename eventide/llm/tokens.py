@@ -1,6 +1,6 @@
 """Byte-pair encoding through a table of distinct words, and decoding by vocabulary.
 
-Texts are split into words. Each chunk of documents sends its list of distinct
+Texts are split into words. Each slice of documents sends its list of distinct
 words to buckets, where equal words of all chunks meet and are encoded a single
 time. The ids come back in the order of the list and are joined to the texts by
 the positions of their words.
@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.bytetext import packed, ranges, unpacked
+from eventide.llm.bytetext import packed, ranges, slices, unpacked
 from eventide.llm.tables import documents
 
 #: No token of a tokenizer that drops white space reaches across these gaps.
@@ -47,6 +48,19 @@ def from_numbers(values: list[int]) -> bytes:
     return packed(np.array(values, np.int32).tobytes())
 
 
+def _written(rows: pa.RecordBatch) -> bytes:
+    """Rows as packed bytes: compressed together, they take far less room in a shuffle."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema) as stream:
+        stream.write_batch(rows)
+    return packed(out.getvalue())
+
+
+def _read(data: bytes) -> pa.Table:
+    """Inverse of :func:`_written`."""
+    return pa.ipc.open_stream(unpacked(data)).read_all()
+
+
 def _listed(texts: pa.ChunkedArray, buckets: int) -> tuple[list[list[int]], dict[int, list[str]]]:
     """Texts as places in their list of distinct words; and that list, dealt to buckets by the words' checksums."""
     places: dict[str, int] = {}
@@ -60,24 +74,31 @@ def _listed(texts: pa.ChunkedArray, buckets: int) -> tuple[list[list[int]], dict
     return [order[f] if f else order[:0] for f in found], dealt
 
 
-def encode(docs: DataFrame, tokenizer_file: str, *keep: str, chunk_bytes: int = 6 << 20) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, *keep: str, slice_bytes: int = 6 << 20) -> DataFrame:
     """Token ids of every whole text: the columns ``keep``, then ``ids``.
 
     For tokenizers that drop white space. Equals the tokenizer's own encoding of
     the text without added special tokens, truncation or padding. A null text
-    counts as empty and gets an empty list; repeated rows stay repeated.
+    counts as empty and gets an empty list; repeated rows stay repeated. ``docs``
+    should come from files, or another source with a fixed order of rows: if
+    lost rows come back in another order, the job fails and has to be run again.
     """
     with open(tokenizer_file, encoding="utf-8") as fh:
         vocabulary = fh.read()
-    texts = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
-    chunks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes
-    chunk = F.pmod(F.xxhash64("kept", "text"), F.lit(chunks)).cast("int")
-    texts = texts.withColumn("chunk", chunk).groupBy("chunk")
-
-    def ask(rows: pa.Table) -> pa.Table:
-        _, dealt = _listed(rows["text"], chunks)
+    texts = docs.select(*keep, F.coalesce("text", F.lit("")).alias("__text"))
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("__text"))).first()[0] or 0) // slice_bytes
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for place, part in enumerate(slices(batches, "__text", slice_bytes)):
+            rows = _written(part)
+            name = f"{task}-{place}-{zlib.crc32(rows)}"
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([rows], pa.binary())], ["slice", "rows"])
+
+    def ask(own: pa.Table) -> pa.Table:
+        _, dealt = _listed(_read(own["rows"][0].as_py())["__text"], buckets)
         return pa.table({
-            "bucket": pa.array(dealt, pa.int32()), "chunk": pa.array([rows["chunk"][0].as_py()] * len(dealt), pa.int32()),
+            "bucket": pa.array(dealt, pa.int32()), "slice": pa.array([own["slice"][0].as_py()] * len(dealt), pa.string()),
             "words": pa.array([packed(" ".join(w).encode()) for w in dealt.values()], pa.binary())})
 
     def answer(asked: pa.Table) -> pa.Table:
@@ -90,12 +111,13 @@ def encode(docs: DataFrame, tokenizer_file: str, *keep: str, chunk_bytes: int =
             encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
             known.update(zip(part, (e.ids for e in encoded), strict=True))
         return pa.table({
-            "bucket": asked["bucket"], "chunk": asked["chunk"],
+            "bucket": asked["bucket"], "slice": asked["slice"],
             "counts": pa.array([from_numbers([len(known[w]) for w in words]) for words in lists], pa.binary()),
             "ids": pa.array([from_numbers([i for w in words for i in known[w]]) for words in lists], pa.binary())})
 
-    def join(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        words, _ = _listed(rows["text"], chunks)
+    def join(own: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _read(own["rows"][0].as_py())
+        words, _ = _listed(rows["__text"], buckets)
         answers = answers.sort_by("bucket")
         none = np.zeros(0, np.int32)
         counts = np.concatenate([none, *(numbers(c.as_py()) for c in answers["counts"])]).astype(np.int64)
@@ -104,12 +126,13 @@ def encode(docs: DataFrame, tokenizer_file: str, *keep: str, chunk_bytes: int =
         word, step = ranges(counts[where])
         ends = np.r_[0, np.cumsum(counts[where])][np.r_[0, np.cumsum([len(w) for w in words])]]
         found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[starts[where][word] + step]))
-        return pa.table([*rows["kept"].combine_chunks().flatten(), found], names=[*keep, "ids"])
+        return pa.table([*rows.columns[:-1], found], names=[*keep, "ids"])
 
-    answers = texts.applyInArrow(ask, "bucket int, chunk int, words binary").groupBy("bucket").applyInArrow(
-        answer, "bucket int, chunk int, counts binary, ids binary")
+    own = texts.mapInArrow(pack, "slice string, rows binary").groupBy("slice")
+    answers = own.applyInArrow(ask, "bucket int, slice string, words binary").groupBy("bucket").applyInArrow(
+        answer, "bucket int, slice string, counts binary, ids binary")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema.fields]
-    return texts.cogroup(answers.groupBy("chunk")).applyInArrow(join, ", ".join([*fields, "ids array<int>"]))
+    return own.cogroup(answers.groupBy("slice")).applyInArrow(join, ", ".join([*fields, "ids array<int>"]))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, *keep: str) -> DataFrame:
