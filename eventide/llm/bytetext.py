@@ -6,7 +6,7 @@ bytes of many documents replaces a Python loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +51,11 @@ def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``most`` bytes of text or one document."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text or one document.
+
+    Rolling hashes take some fifty times the room of the text they cover.
+    """
     for batch in batches:
         sizes = np.diff(joined(batch.column(column))[1]) if batch.num_rows else np.zeros(0, np.int64)
         start, held = 0, 0
@@ -65,6 +68,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20)
             yield batch.slice(start)
 
 
+def by_slices(make: Callable[[pa.Array], tuple[np.ndarray, ...]], texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The arrays that ``make`` gives for texts, made slice by slice and put together."""
+    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    if not len(texts):
+        return list(make(texts))
+    parts = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+    return [np.concatenate(arrays) for arrays in zip(*(make(part.column("text")) for part in parts), strict=True)]
+
+
 def packed(data: bytes) -> bytes:
     """Compressed bytes after their own length, for columns that are shuffled or checkpointed."""
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)

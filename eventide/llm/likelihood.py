@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytetext import Rolling, joined, lower, mix, packed, slices, unpacked, words
+from eventide.llm.bytetext import Rolling, by_slices, joined, lower, mix, packed, slices, unpacked, words
 from eventide.llm.tables import documents
 
 #: Hash of the token that ends every text; it is also the state in which a text begins.
@@ -25,8 +25,12 @@ END = np.uint64(0x5851F42D4C957F2D)
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokens(texts: pa.Array) -> list[np.ndarray]:
     """Hashes of all tokens in a row, and the number of tokens of each text (at least its end)."""
+    return by_slices(_tokens, texts)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = joined(texts)
     data = lower(data)
     starts, ends, first = words(data, bounds)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.bytetext import Rolling, joined, lower, mix, packed, ranges, unpacked, words
+from eventide.llm.bytetext import Rolling, by_slices, joined, lower, mix, packed, ranges, unpacked, words
 from eventide.llm.components import components
 from eventide.llm.tables import checkpointed, documents
 
@@ -28,11 +28,15 @@ SHINGLE = 5
 BLOCK = 512
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: pa.Array) -> list[np.ndarray]:
     """Distinct shingles of all texts in a row, sorted within each, and how many each has.
 
     A text with fewer words than a shingle has its whole sequence as the only one.
     """
+    return by_slices(_shingles, texts)
+
+
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = joined(texts)
     data = lower(data)
     starts, ends, first = words(data, bounds)
