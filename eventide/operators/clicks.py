@@ -10,7 +10,7 @@ Spark's VARIANT type, which keeps each field's JSON type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import epoch_millis_field, json_type, number_field, parse_payload, string_field
@@ -79,6 +79,41 @@ def clicks_per_window(clicks: DataFrame, width: str = "1 minute", time_col: str
     )
 
 
+def user_sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits: runs of a user's events that are at most ``gap`` apart.
+
+    Events are joined to runs within each UTC day first, and then runs to
+    sessions across days, so no task has to order all events of a busy user.
+    Rows without a time are left out.
+    """
+    longest = int(_interval_seconds(gap) * 1_000_000)
+
+    def joined(runs: DataFrame, *part: str) -> DataFrame:
+        order = Window.partitionBy("uid", *part).orderBy("session_start", "session_end")
+        apart = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(order)) > longest
+        opens = runs.withColumn("_opens", F.coalesce(apart, F.lit(False)).cast("int"))
+        return opens.withColumn("_run", F.sum("_opens").over(order)).groupBy("uid", *part, "_run").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events"), F.sum("clicks").alias("clicks")).drop("_run")
+
+    # Events of one moment are summed before the shuffle.
+    moments = clicks.where(F.col("event_time").isNotNull()).groupBy("uid", "event_time").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("click_count").cast("bigint").alias("clicks"))
+    runs = moments.select("uid", F.to_date("event_time").alias("_day"), F.col("event_time").alias("session_start"),
+                          F.col("event_time").alias("session_end"), "events", "clicks")
+    return joined(joined(runs, "_day").drop("_day"))
+
+
+def retention(activity: DataFrame) -> DataFrame:
+    """How many users first active on ``first_day`` are active on each ``day``.
+
+    ``activity`` has ``uid`` and ``day``; repeated rows count once.
+    """
+    first = F.min("day").over(Window.partitionBy("uid"))
+    days = activity.where(F.col("day").isNotNull()).select("uid", "day").distinct()
+    return days.withColumn("first_day", first).groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("users"))
+
+
 def daily_users_approx(clicks: DataFrame, rsd: float = 0.01, time_col: str = "event_time") -> DataFrame:
     """Estimated distinct users (HyperLogLog++) and exact events per UTC day."""
     return (

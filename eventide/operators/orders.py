@@ -10,7 +10,7 @@ from record contents.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +96,13 @@ def daily_amounts(summary: DataFrame) -> DataFrame:
     )
 
 
+def member_amounts(summary: DataFrame) -> DataFrame:
+    """Orders and summed order amounts per member and day label; null members and days are groups."""
+    return summary.groupBy("memberid", "day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("orderamount").alias("amount")
+    )
+
+
 def bind_variables(df: DataFrame, variables: Mapping[str, str], attrs: str = "attrs") -> DataFrame:
     """Add one double column per formula variable, bound to an attribute."""
     return df.withColumns({var: typed_attribute(attrs, key, "double") for var, key in variables.items()})
@@ -133,12 +140,14 @@ def with_serial(df: DataFrame, attrs: str = "attrs") -> DataFrame:
 
 
 def formula_results(df: DataFrame, formula: str = ORDER_FORMULA,
-                    variables: Mapping[str, str] = ORDER_VARIABLES, attrs: str = "attrs") -> DataFrame:
-    """Audit rows of the order job for records with a serial number:
-    ``ftime`` (orderdate text), ``serial_no``, ``express`` (formula text) and
+                    variables: Mapping[str, str] = ORDER_VARIABLES, attrs: str = "attrs",
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Audit rows of the order job for records with a serial number: the
+    columns ``keep``, ``ftime`` (orderdate text), ``serial_no``, ``express`` (formula text) and
     ``result`` (double)."""
     rows = with_formula(with_serial(df, attrs), "result", formula, variables, attrs)
     return rows.where(F.col("serial_no").isNotNull()).select(
+        *keep,
         attribute(attrs, "orderdate").alias("ftime"),
         "serial_no",
         F.lit(formula).alias("express"),

@@ -9,16 +9,18 @@ from eventide.operators import behavior as ops
 from eventide.plans import table
 from eventide.session import scratch_path
 from eventide.sources.feeds import distinct_records
-from eventide.sources.sinks import VALID, read_quarantined, write_quarantined
+from eventide.sources.sinks import VALID, write_quarantined
 
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "page_id", "clicks", "stay_minutes", "vote", "msg_time"]
 REJECT_COLUMNS = ["msg_partition", "msg_offset", "value", "error"]
 
 
 def parsed_behavior(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct behaviour record, parsed, with its ``error`` (null when valid)."""
+    """Every distinct behaviour record, parsed, with its ``error`` (null when
+    valid); only rejects keep their text, so that of valid rows isn't shuffled."""
     log = table(spark, base, "behavior_log").select("msg_partition", "msg_offset", "value", "msg_time")
-    return distinct_records(ops.parse_behavior(log))
+    parsed = ops.parse_behavior(log)
+    return distinct_records(parsed.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value"))))
 
 
 def scored_behavior(spark: SparkSession, base: str) -> DataFrame:
@@ -33,17 +35,16 @@ def scored_behavior(spark: SparkSession, base: str) -> DataFrame:
     return distinct_records(scored)
 
 
-def ingest_behavior(spark: SparkSession, base: str, target: str) -> None:
-    """Parse the behaviour feed once and write valid events and rejects
-    (with their reason) as the two partitions of ``target``."""
-    write_quarantined(parsed_behavior(spark, base).select(*EVENT_COLUMNS, "value", "error"), target)
+def ingest_behavior(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Parse the behaviour feed once, write valid events and rejects (with
+    their reason) as the two partitions of ``target``, and return that table."""
+    return write_quarantined(parsed_behavior(spark, base).select(*EVENT_COLUMNS, "value", "error"), target)
 
 
 def behavior_events(spark: SparkSession, base: str) -> DataFrame:
     """Typed behaviour rows; rejects go to a quarantine partition beside them."""
-    target = scratch_path(spark, "behavior-ingest")
-    ingest_behavior(spark, base, target)
-    return read_quarantined(spark, target, VALID, EVENT_COLUMNS)
+    written = ingest_behavior(spark, base, scratch_path(spark, "behavior-ingest"))
+    return written.where(F.col("status") == VALID).select(*EVENT_COLUMNS)
 
 
 def behavior_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -23,14 +23,17 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "ove
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def write_quarantined(parsed: DataFrame, path: str, error: str = "error", mode: str = "overwrite") -> None:
+def write_quarantined(parsed: DataFrame, path: str, error: str = "error", mode: str = "overwrite") -> DataFrame:
     """Write parsed rows once, split by a ``status`` partition column into
     ``valid`` rows and ``rejected`` rows that keep their ``error`` reason.
 
     One pass writes both tables; readers prune to the partition they need.
+    Returns the table written, which may be empty.
     """
     status = F.when(F.col(error).isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
-    parsed.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(path)
+    split = parsed.withColumn("status", status)
+    split.write.mode(mode).partitionBy("status").parquet(path)
+    return parsed.sparkSession.read.schema(split.schema).parquet(path)
 
 
 def read_quarantined(spark: SparkSession, path: str, status: str, columns: Sequence[str]) -> DataFrame:
@@ -70,6 +73,20 @@ def publish(df: DataFrame, servers: str, topic: str, key: str | None = None, val
        .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
+def publish_to_folder(df: DataFrame, folder: str, topic: str, source: str) -> DataFrame:
+    """Publish messages to a topic kept as Parquet files in ``folder/topic``, and return that topic.
+
+    ``source`` is the topic the messages come from; publishing back to it
+    would feed them to their own consumer and is refused. A repeated run adds
+    the messages again (at-least-once, as with a broker).
+    """
+    if topic == source:
+        raise ValueError(f"cannot publish to the source topic {source!r}")
+    path = f"{folder.rstrip('/')}/{topic}"
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_batch_deltas(deltas: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's per-key deltas as partition ``batch_id=N``.
 

@@ -1,8 +1,10 @@
 """The physical plans have the shape the jobs are designed for."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.plans import behavior, clicks, orders, text
+from eventide.operators import clicks as ops
+from eventide.plans import behavior, clicks, clustering, orders, text
 
 
 def plan_text(df):
@@ -43,3 +45,44 @@ def test_scans_read_only_needed_columns(spark, base):
 def test_aggregations_combine_before_the_shuffle(spark, base):
     plan = plan_text(behavior.page_totals_with_seed(spark, base))
     assert "partial_sum" in plan
+
+
+def test_order_payloads_are_not_shuffled(spark, base):
+    keys = [line for line in plan_text(orders.daily_order_amounts(spark, base)).splitlines() if "HashAggregate(keys" in line]
+    assert keys and not any("value#" in line for line in keys)
+
+
+def test_empty_feeds_give_empty_tables(spark, base, scratch):
+    for name in ("behavior_log", "click_log", "point_lines"):
+        spark.read.parquet(f"{base}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (behavior.behavior_events, clicks.click_events, clicks.keyed_click_republish, clustering.ingest_points):
+        assert job(spark, scratch).count() == 0
+
+
+def test_republishing_needs_another_topic(spark, base, scratch):
+    sent = clicks.keyed_click_republish(spark, base, scratch, "by_user")
+    assert sorted(sent.collect()) == sorted(spark.read.parquet(f"{scratch}/by_user").collect()) != []
+    with pytest.raises(ValueError):
+        clicks.keyed_click_republish(spark, base, scratch, "clicks", source="clicks")
+
+
+def test_saved_model_assigns_without_training(spark, base, scratch):
+    centres = clustering.trained_centres(spark, base, model_path=f"{scratch}/model")
+    rows = clustering.saved_model_assignment(spark, base, f"{scratch}/model").collect()
+    assert len(rows) == clustering.valid_points(spark, base).count()
+    assert all(r.center == centres[r.cluster] for r in rows) and {r.cluster for r in rows} == {0, 1}
+
+
+def test_sessions_and_retention(spark):
+    # Clicks made up for the test: two visits, the first across midnight, with a gap of exactly 30 minutes.
+    rows = [("a", "2024-01-01 23:40:00", 1), ("a", "2024-01-02 00:10:00", 2), ("a", "2024-01-02 00:10:00", 3),
+            ("a", "2024-01-02 00:40:01", 4), ("b", "2024-01-02 00:00:00", 5), ("b", None, 6)]
+    df = spark.createDataFrame(rows, "uid string, t string, click_count int")
+    df = df.withColumn("event_time", F.to_timestamp("t"))
+    found = ops.user_sessions(df).selectExpr("uid", "string(session_start)", "string(session_end)", "events", "clicks")
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "2024-01-01 23:40:00", "2024-01-02 00:10:00", 3, 6), ("a", "2024-01-02 00:40:01", "2024-01-02 00:40:01", 1, 4),
+        ("b", "2024-01-02 00:00:00", "2024-01-02 00:00:00", 1, 5)]
+    kept = ops.retention(df.select("uid", F.to_date("event_time").alias("day")))
+    assert sorted((str(r.first_day), str(r.day), r.users) for r in kept.collect()) == [
+        ("2024-01-01", "2024-01-01", 1), ("2024-01-01", "2024-01-02", 1), ("2024-01-02", "2024-01-02", 1)]
