@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of what the patterns accept, in order."""
     found = [(a, 0, b) for a, b in emails(text)]
     found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split("."))]
     for m in CARD.finditer(text):
         if 14 <= m.end() - m.start() and 14 <= len(d := digits_of(m[0])) <= 19 and luhn(d):
             found.append((m.start(), 2, m.end()))
@@ -177,13 +177,19 @@ def fit(docs: DataFrame, most: int = 20_000, precision: float = 0.9) -> tuple[Tr
 
 def spans(text: str, trees: Trees | None, limits: list[float]) -> list[tuple[int, int, int]]:
     """Pattern spans, and the best-scored candidates that overlap neither them nor each other."""
-    taken = sure = pattern_spans(text)
-    free = [c for c in candidates(text) if not any(a < c[2] and c[0] < b for a, _, b in sure)] if trees else []
+    taken = pattern_spans(text)
+    if not trees:
+        return taken
+    covered = bytearray(len(text))
+    for start, _, end in taken:
+        covered[start:end] = b"\1" * (end - start)
+    free = [c for c in candidates(text) if covered.find(1, c[0], c[2]) < 0]
     if free:
         scores = trees(np.array([features(text, *c) for c in free]))
         for score, c in sorted(zip(scores.tolist(), free, strict=True), key=lambda s: (-s[0], s[1][0] - s[1][2], s[1])):
-            if score >= limits[c[1]] and not any(a < c[2] and c[0] < b for a, _, b in taken):
-                taken = [*taken, c]
+            if score >= limits[c[1]] and covered.find(1, c[0], c[2]) < 0:
+                taken.append(c)
+                covered[c[0] : c[2]] = b"\1" * (c[2] - c[0])
     return sorted(taken)
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +84,9 @@ def spans(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        found += [(a, 3, b) for a, b in literal_spans(text) if not any(s <= a and b <= e for s, _, e in found)]
+        found.sort()
+        starts, reach = [s for s, _, _ in found], [0, *accumulate((e for _, _, e in found), max)]
+        found += [(a, 3, b) for a, b in literal_spans(text) if b > reach[bisect_right(starts, a)]]
     return sorted(found)
 
 

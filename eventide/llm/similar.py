@@ -228,9 +228,10 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     joined_by = links.unionByName(linkable.select(F.col("node").alias("a"), same_id.alias("b")))
 
     group = F.coalesce("component", "node").alias("group")
-    placed = linkable.select("doc_id", "node").join(components(joined_by), "node", "left").select("node", "doc_id", group)
+    nodes = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))  # copies of a text count once from here on
+    placed = nodes.join(components(joined_by), "node", "left").select("node", "doc_id", group)
     least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    of_node = placed.select("node", "group").distinct().join(least, "group").select("node", "component_id")
+    of_node = placed.join(least, "group").select("node", "component_id")
     found = sets.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("node")).alias("node"))
     return found.join(of_node, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -142,3 +142,13 @@ def test_empty_table(docs):
                    mixing.mix(none, "doc_id"), tokens.encode(none, path, "doc_id"), secrets.find_secrets(none, "doc_id"),
                    likelihood.score(none.selectExpr("doc_id", "text", "true AS train"))):
         assert result.count() == 0
+
+
+def test_long_runs_of_numbers_and_pairs_take_linear_time():
+    zeros = "0" * 5000
+    assert personal.pattern_spans(f"{zeros}1.0.0.{zeros}7") == [(0, 1, 10007)]
+    text = 'password = "x7Gh2kLm9QwErT5z"\nsalt = "q8Gh2kLm9QwErT5z"\n' * 3000
+    assert Counter(k for _, k, _ in secrets.spans(text)) == {0: 3000, 3: 3000}
+    text = "mail a.b@example.com or 10.0.0.1\n" * 5000
+    half = type("Trees", (), {"__call__": lambda self, x: np.full(len(x), 0.5)})()
+    assert personal.spans(text, half, [0.6] * 4) == personal.pattern_spans(text)
