@@ -77,9 +77,9 @@ def by_slices(make: Callable[[pa.Array], tuple[np.ndarray, ...]], texts: pa.Arra
     return [np.concatenate(arrays) for arrays in zip(*(make(part.column("text")) for part in parts), strict=True)]
 
 
-def packed(data: bytes) -> bytes:
+def packed(data: bytes, level: int = 1) -> bytes:
     """Compressed bytes after their own length, for columns that are shuffled or checkpointed."""
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
 
 
 def unpacked(data: bytes) -> bytes:

@@ -53,7 +53,7 @@ def _written(rows: pa.RecordBatch) -> bytes:
     out = pa.BufferOutputStream()
     with pa.ipc.new_stream(out, rows.schema) as stream:
         stream.write_batch(rows)
-    return packed(out.getvalue())
+    return packed(out.getvalue(), level=5)
 
 
 def _read(data: bytes) -> pa.Table:
