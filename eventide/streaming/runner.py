@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventide.sources.sinks import write_batch_deltas
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -44,8 +47,7 @@ def per_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], outpu
     Batch operators inside ``handle`` see only that batch, so counts reset
     every batch. ``foreachBatch`` is at-least-once: ``handle`` must make a
     replayed batch id overwrite its own earlier output. ``skip_empty`` costs
-    one extra (short) job per batch and, with observed metrics, counts the
-    probed rows again.
+    one extra (short) job per batch.
     """
     def run(df: DataFrame, batch_id: int) -> None:
         if skip_empty and df.isEmpty():
@@ -60,22 +62,24 @@ def console(stream: DataFrame, n: int = 10, output_mode: str = "append") -> Data
     return stream.writeStream.outputMode(output_mode).format("console").option("numRows", n).option("truncate", False)
 
 
-def with_metrics(df: DataFrame, name: str, *extra: Column) -> DataFrame:
-    """Count the rows of every batch (plus ``extra`` aggregates) as observed
-    metrics named ``name``, reported in the query progress."""
-    return df.observe(name, F.count(F.lit(1)).alias("rows"), *extra)
-
-
-def batch_metrics(spark: SparkSession, query: StreamingQuery, name: str | None = None) -> DataFrame:
-    """One row per micro-batch the query reported: ``batch_id``,
-    ``input_rows``, ``processing_ms`` and, for an observed metric ``name``,
-    ``observed_rows``. Progress reports are small driver-side records; a
-    query keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` of
-    them (set it before starting the query to keep more)."""
-    rows = []
-    for p in query.recentProgress:
-        observed = (p.get("observedMetrics") or {}).get(name or "", {}) if name else {}
-        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)),
-                     int((p.get("durationMs") or {}).get("triggerExecution", 0)),
-                     int(observed["rows"]) if "rows" in observed else None))
-    return spark.createDataFrame(rows, "batch_id BIGINT, input_rows BIGINT, processing_ms BIGINT, observed_rows BIGINT")
+def with_metrics(handle: Callable[[DataFrame, int], None], path: str) -> Callable[[DataFrame, int], None]:
+    """A batch handler that also stores each batch's input rows and processing
+    time, as partition ``batch_id=N`` of the table at ``path``.
+
+    Rows are counted while ``handle`` reads them, without a further pass, so it
+    must run at least one action. A replayed batch overwrites its own row.
+    """
+    def run(df: DataFrame, batch_id: int) -> None:
+        counted, began = Observation(), time.monotonic()
+        handle(df.observe(counted, F.count(F.lit(1)).alias("rows")), batch_id)
+        row = (int(counted.get["rows"]), int(1000 * (time.monotonic() - began)))
+        write_batch_deltas(df.sparkSession.createDataFrame([row], "input_rows BIGINT, processing_ms BIGINT"), path, batch_id)
+
+    return run
+
+
+def batch_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """One row per finished micro-batch, as stored by :func:`with_metrics`:
+    ``batch_id``, ``input_rows``, ``processing_ms``."""
+    stored = spark.read.schema("input_rows BIGINT, processing_ms BIGINT, batch_id BIGINT").parquet(path)
+    return stored.select("batch_id", "input_rows", "processing_ms")

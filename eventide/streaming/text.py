@@ -22,15 +22,14 @@ def start_file_word_counts(lines: DataFrame, out: str, checkpoint: str, sep: str
     ``lines`` comes from :func:`eventide.sources.files.stream_lines`. Each
     batch's counts (``file_name``, ``word``, ``count``) go to partition
     ``batch_id=N`` of ``out``; nothing carries over between batches.
-    ``metrics`` names observed per-batch line counts in the query progress.
+    With ``metrics``, each batch's line count and processing time are stored in
+    the table at that path (see :func:`eventide.streaming.runner.batch_metrics`).
     """
-    source = with_metrics(lines, metrics) if metrics else lines
-
     def emit(batch: DataFrame, batch_id: int) -> None:
         counts = ops.word_counts(ops.tokens(batch, sep, keep=["file_name"]), by=["file_name"])
         write_batch_deltas(counts, out, batch_id)
 
-    return start(per_batch(source, emit), checkpoint, every, available_now)
+    return start(per_batch(lines, with_metrics(emit, metrics) if metrics else emit), checkpoint, every, available_now)
 
 
 def start_socket_word_counts(spark: SparkSession, host: str, port: int, out: str, checkpoint: str, sep: str = ",",

@@ -76,12 +76,17 @@ def test_file_word_counts_reset_per_file(spark, scratch):
         os.utime(path, (time.time() - 100 + i,) * 2)
     out, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
     lines = stream_lines(spark, landing, 1, root=scratch)
-    q = stext.start_file_word_counts(lines, out, ck, available_now=True, metrics="lines")
-    q.awaitTermination()
+    measured = os.path.join(scratch, "measured")
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "1")  # the table holds every batch, however few reports Spark keeps
+    try:
+        stext.start_file_word_counts(lines, out, ck, available_now=True, metrics=measured).awaitTermination()
+    finally:
+        spark.conf.unset(kept)
     got = {(r.batch_id, r.file_name, r.word): r["count"] for r in spark.read.parquet(out).collect()}
     assert got == {(0, "landing/a.log", "a"): 2, (0, "landing/a.log", "b"): 1, (1, "landing/b.log", "b"): 2,
                    (1, "landing/b.log", "c"): 1, (1, "landing/b.log", ""): 1}
-    metrics = {r.batch_id: r.observed_rows for r in batch_metrics(spark, q, "lines").collect()}
+    metrics = {r.batch_id: r.input_rows for r in batch_metrics(spark, measured).collect()}
     assert metrics == {0: 1, 1: 3}
 
 
