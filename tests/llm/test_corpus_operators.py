@@ -126,6 +126,14 @@ def test_mix_nears_targets(docs):
         assert sum(r.taken for r in mine) == pytest.approx(mine[0].target, abs=16)
 
 
+def test_mixed_long_documents_near_targets(spark):
+    rows = [(i, f"s{i % 3}", "word " * 400) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = Counter(r.source for r in mixing.mixed_documents(docs).select("source").collect())
+    for source, weight in zip(("s0", "s1", "s2"), mixing.WEIGHTS):
+        assert found[source] == pytest.approx(900 * weight / 8, rel=0.15)
+
+
 def test_fingerprints_of_edited_texts(docs):
     all_texts = [t or "" for t in texts()]
     rows = {r.doc_id: r for r in fingerprints.fingerprints(docs).collect()}
