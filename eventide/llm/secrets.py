@@ -37,9 +37,10 @@ HARMLESS = {"length", "len", "count", "min", "max", "name", "file", "path", "fie
             "policy", "expiry", "ttl", "label", "hint", "public"}
 PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your[_-]|dummy|xxxx|\*\*\*|^<.*>$|\$\{|%\(")
 
+# A name is tried only where its run of characters begins, and nothing is given back once read: so time is linear.
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?\]?[\x20\t]*(?::=|=>|=|:)[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>[^\s"'#;,()\[\]{}]+))""")
+    r"""(?<![\w.-])(?:(?![A-Za-z_])[\w.-])*+(?P<name>[A-Za-z_][\w.-]*+)["']?+\]?+[\x20\t]*+(?::=|=>|=|:)[\x20\t]*+"""
+    r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[^\s"'#;,()\[\]{}]++))""")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*\Z")
 
@@ -54,7 +55,8 @@ def name_score(name: str) -> float:
 
 def value_score(value: str) -> float:
     """0 to 1: how random a literal looks (length and entropy; placeholders get 0)."""
-    if len(value) < 8 or PLACEHOLDER.search(value) or " " in value.strip():
+    # A placeholder shows at either end; in the middle, long random text holds such words by chance.
+    if len(value) < 8 or PLACEHOLDER.search(value[:100] + value[100:][-100:]) or " " in value.strip():
         return 0.0
     counts = Counter(value)
     entropy = -sum(c / len(value) * math.log2(c / len(value)) for c in counts.values())
@@ -65,9 +67,12 @@ def literal_spans(text: str, least: float = 0.5) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
     known: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
-    for m in _PAIR.finditer(text):
+    at = 0
+    while m := _PAIR.search(text, at):
         kind = m.lastgroup
         value, span = m[kind], m.span(kind)
+        # A literal with spaces is no secret, but may hold code or settings with pairs of their own.
+        at = m.start(kind) if kind != "bare" and " " in value.strip() else m.end()
         if kind == "bare" and _IDENTIFIER.match(value) and value in known:
             span = known[value]
         known[m["name"]] = span

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -92,6 +93,19 @@ def test_secrets_follow_constants():
     assert [text[a:b] for a, _, b in secrets.spans(text)] == ["x7Gh2kLm9QwErT5z", "api_key: abcdef123456789"]
 
 
+def test_long_secrets_and_names():
+    rnd = random.Random(2)  # the keys are random characters made up for the test
+    key = "".join(rnd.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0123456789+/") for _ in range(50_000))
+    long, script = "password" + "_of_x" * 40, "echo go; " * 1000
+    text = f'K = "{key}"\ncredential = K\n{long} = "q8Gh2kLm9QwErT5z"\nrun = "{script} pwd=\'z9Gh2kLm9QwErT5z\' "'
+    found = [text[a:b] for a, _, b in secrets.spans(text)]
+    assert found == [key, "q8Gh2kLm9QwErT5z", "z9Gh2kLm9QwErT5z"]
+    for part in ("a", "a.", '="', 'a="', "a='", "a=\"b'", "a ", "9", 'a="b c\' d=\''):
+        start = time.process_time()
+        secrets.literal_spans(part * 200_000)
+        assert time.process_time() - start < 20
+
+
 def test_personal_data_patterns():
     text = "mail a.b@example.com, 10.0.0.1 and 999.1.1.1, 4111 1111 1111 1111, +1 (555) 010-9999."
     assert [text[a:b] for a, _, b in personal.pattern_spans(text)] == [
