@@ -260,9 +260,15 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates: of each group only the row with the smallest id stays; all columns stay.
+    """``docs`` without near duplicates: one row of each group stays, that with the smallest id; all columns stay.
 
-    Rows that share that id all stay, and so do rows with a null id.
+    Every row counts for itself, so rows that share an id, or have none, are
+    grouped by their texts like all others. A null id comes after all others.
+    Texts without words are in no group and stay.
     """
-    kept = similar_groups(docs.select("doc_id", "text")).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = checkpointed(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = similar_groups(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")).alias("first")
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first)
+    return rows.join(kept.select(F.col("first.__row").alias("__row")), "__row", "left_semi").select(*docs.columns)

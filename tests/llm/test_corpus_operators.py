@@ -53,6 +53,13 @@ def test_similar_groups_equal_brute_force(docs):
     assert found == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = texts()[:3]
+    rows = [(5, a), (5, a), (None, a), (3, "Other " + a), (None, b), (None, b), (7, c), (7, b[::-1])]
+    kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, "Other " + a), (None, b), (7, c), (7, b[::-1])])
+
+
 def test_repeats_equal_brute_force(docs):
     seen, want = set(), []
     for i, t in enumerate(texts()):
