@@ -98,9 +98,8 @@ class Family:
         return every[np.r_[False, same] | np.r_[same, False]]
 
 
-_SUFFIX = np.dtype([("head", "i8"), ("body", "i8"), ("chunk", "i4"), ("doc", "i8"), ("version", "i4"), ("start", "i4"),
-                    ("count", "i4")])
-_KEY = ["chunk", "doc", "version", "start", "count"]
+_SUFFIX = np.dtype([("head", "i8"), ("body", "i8"), ("doc", "i8"), ("version", "i8"), ("start", "i4"), ("count", "i4")])
+_KEY = ["doc", "version", "start", "count"]
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +142,7 @@ def _in_part(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         opens = old & np.r_[True, ~old[:-1] | (row[1:] != row[:-1])] if len(old) else old
         size = np.diff(np.r_[np.cumsum(old)[opens] - 1, old.sum()])
         found = row[opens]
-        columns = [batch.column(k).take(pa.array(found)) for k in _KEY[:3]]
+        columns = [batch.column(k).take(pa.array(found)) for k in _KEY[:2]]
         start = batch.column("start").to_numpy()[found] + step[opens]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], _KEY)
 
@@ -156,6 +155,14 @@ def _placed(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, n
     return data, bounds, text, bounds[text] + found["start"].to_numpy()
 
 
+def _distinct(docs: DataFrame) -> DataFrame:
+    """Rows that repeat both ``doc`` and ``version`` as one, with their number in ``copies``; only texts of such rows are shuffled."""
+    copied = checkpointed(docs.groupBy("doc", "version").agg(F.count("*").alias("copies")).where("copies > 1"))
+    single = docs.join(copied, ["doc", "version"], "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    merged = docs.join(copied, ["doc", "version"]).groupBy("doc_id", "doc", "version", "copies").agg(F.first("text").alias("text"))
+    return single.unionByName(merged)
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 20) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -168,10 +175,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 2
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"),
-                       F.shiftrightunsigned(F.xxhash64(text), 33).cast("int").alias("version"))
+                       F.xxhash64("doc_id", text).alias("version"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + size // chunk_bytes
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc", "version"), F.lit(chunks)).cast("int"))
+    chunk = F.pmod("version", F.lit(chunks)).cast("int")
+    docs = _distinct(docs).withColumn("chunk", chunk)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -179,7 +187,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 2
             own = pa.array(found["text"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found["head"].view(np.int64)), pa.array(found["body"].view(np.int64)),
-                 *(part.column(k).take(own) for k in _KEY[:3]),
+                 *(part.column(k).take(own) for k in _KEY[:2]),
                  pa.array(found["start"].astype(np.int32)), pa.array(found["count"].astype(np.int32))], _SUFFIX.names)
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -201,20 +209,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 2
         before, spans = np.r_[0, np.cumsum(gone)][bounds], np.r_[0, np.cumsum(opens)][bounds]
         left = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds - before), pa.py_buffer(data[~gone])])
-        return pa.table({"doc_id": texts["doc_id"], "n_bytes": np.diff(bounds), "n_removed": np.diff(before),
+        return pa.table({"doc_id": texts["doc_id"], "copies": texts["copies"], "n_bytes": np.diff(bounds), "n_removed": np.diff(before),
                          "n_spans": np.diff(spans), "kept": left.cast(pa.binary())})
 
-    place = "chunk int, doc long, version int, start int, count int"
-    indexed = docs.select("text", *_KEY[:3]).mapInArrow(suffixes, f"head long, body long, {place}")
+    place = "doc long, version long, start int, count int"
+    indexed = docs.select("text", *_KEY[:2]).mapInArrow(suffixes, f"head long, body long, {place}")
     shards = indexed.repartition(4 * chunks, "head").sortWithinPartitions("doc", "version", "start")
     found = checkpointed(shards.mapInArrow(_index, f"head long, whole boolean, {place}"))
     texts = docs.groupBy("chunk")
-    pieces = texts.cogroup(found.where("not whole").groupBy("chunk")).applyInArrow(cut, f"head long, {place}, bytes binary")
+    pieces = texts.cogroup(found.where("not whole").groupBy(chunk.alias("chunk"))).applyInArrow(cut, f"head long, {place}, bytes binary")
     pieces = pieces.repartition("head").sortWithinPartitions("head", "doc", "version", "start")
     parts = pieces.mapInArrow(lambda batches: _in_part(batches, length), place)
     runs = found.where("whole").select(*_KEY).unionByName(parts)
-    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.cogroup(runs.groupBy("chunk")).applyInArrow(remove, result)
+    result = "doc_id long, copies long, n_bytes long, n_removed long, n_spans long, kept binary"
+    left = texts.cogroup(runs.groupBy(chunk.alias("chunk"))).applyInArrow(remove, result)
+    return left.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copy", "copies")
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:

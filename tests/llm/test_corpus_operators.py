@@ -74,6 +74,14 @@ def test_repeats_equal_brute_force(docs):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == want
 
 
+def test_repeated_rows_and_null_ids_are_one_text_each(spark):
+    first, second = texts()[:2]
+    rows = [(1, first), (1, first), (2, "x " + first), (2, "x " + first), (None, second), (None, second), (None, "short")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, first)] * 2 + [(2, "x ")] * 2 + [(None, second)] * 2 + [(None, "short")]
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(want)
+
+
 def test_likelihood_counts_and_is_a_distribution(docs):
     rows = likelihood.score(docs.selectExpr("doc_id", "text", "doc_id % 5 <> 0 AS train")).collect()
     split = {i: [*WORDS.findall(ascii_lower(t or "")), "<end>"] for i, t in enumerate(texts())}
