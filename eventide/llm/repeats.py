@@ -1,14 +1,15 @@
-"""Exact removal of long repeated byte strings with a family of suffix arrays.
+"""Exact removal of long repeated byte strings with a suffix array that Spark sorts.
 
 Only suffixes at anchors are indexed. The anchor of a string is where the piece
 of ``HEAD`` bytes with the least hash begins, so equal strings have equal
 anchors, and about three in a hundred positions are anchors. A stretch is the
 run of strings that share an anchor.
 
-The index is split by the hash of the suffixes' heads. Within a shard documents
-arrive in order, batch by batch. Each batch becomes a sorted array, is scanned
-against the arrays of earlier batches, and joins the family; arrays of equal
-size merge, so there are never more than a logarithmic number of them.
+The array is split by the hash of the suffixes' heads. Only equality of long
+strings matters here, so hash order serves as well as alphabetical order.
+Stretches that occur whole before are neighbours in it. Where different ones
+have a common head, each of their strings is looked up by its own hash, so a
+phrase that stands in most documents doesn't bring them together in one task.
 """
 
 from __future__ import annotations
@@ -60,98 +61,71 @@ def stretches(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
             "head": rolling(place, place + HEAD), "body": body}
 
 
-class Family:
-    """Arrays of indexed suffixes, each sorted by the hash of the suffix's stretch.
-
-    Only equality of long strings matters here, so hash order serves as well as
-    alphabetical order and compares in constant time.
-    """
-
-    def __init__(self):
-        self.levels: list[np.ndarray] = []
-
-    def add(self, batch: np.ndarray) -> np.ndarray:
-        """Index a batch of later suffixes; tells which of them were there before."""
-        _, first, back = np.unique(batch["body"], return_index=True, return_inverse=True)
-        ranked = batch[first]
-        old = np.zeros(len(ranked), bool)
-        for level in self.levels:
-            near = np.minimum(np.searchsorted(level["body"], ranked["body"]), len(level) - 1)
-            old |= level["body"][near] == ranked["body"]
-        if not old.all():
-            self.levels.append(ranked[~old])
-        while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
-            self.merge()
-        return old[back] | (first[back] != np.arange(len(batch)))
-
-    def merge(self) -> None:
-        """Make one array of the last two."""
-        both = np.concatenate([self.levels.pop(), self.levels.pop()])
-        self.levels.append(both[np.argsort(both["body"], kind="stable")])
-
-    def branching(self) -> np.ndarray:
-        """Suffixes whose head also begins another, different stretch."""
-        while len(self.levels) > 1:
-            self.merge()
-        every = self.levels[0][np.argsort(self.levels[0]["head"], kind="stable")]
-        same = every["head"][1:] == every["head"][:-1]
-        return every[np.r_[False, same] | np.r_[same, False]]
-
-
 _SUFFIX = np.dtype([("head", "i8"), ("body", "i8"), ("doc", "i8"), ("version", "i8"), ("start", "i4"), ("count", "i4")])
 _KEY = ["doc", "version", "start", "count"]
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one shard, in order of documents: stretches that came before, then those that may do so in part."""
+    """Of one shard of the suffix array: stretches that came before, and those that may do so in part.
+
+    The latter are stretches whose head also begins another, different one. Only
+    the last new stretch is held, so a head may begin any number of them.
+    """
 
     def rows(found: np.ndarray, whole: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(found["head"]), pa.array(np.full(len(found), whole)), *(pa.array(found[k]) for k in _KEY)],
-            ["head", "whole", *_KEY])
+            [pa.array(np.full(len(found), whole)), *(pa.array(found[k]) for k in _KEY)], ["whole", *_KEY])
 
-    family = Family()
+    last, tied = np.zeros(0, _SUFFIX), False
     for batch in batches:
-        suffixes = np.zeros(batch.num_rows, _SUFFIX)
+        if not batch.num_rows:
+            continue
+        suffixes = np.zeros(batch.num_rows + len(last), _SUFFIX)
+        suffixes[: len(last)] = last
         for name in _SUFFIX.names:
-            suffixes[name] = batch.column(name).to_numpy()
-        if len(suffixes):
-            yield rows(suffixes[family.add(suffixes)], True)
-    if family.levels:
-        yield rows(family.branching(), False)
+            suffixes[name][len(last) :] = batch.column(name).to_numpy()
+        old = np.r_[False, (suffixes["head"][1:] == suffixes["head"][:-1]) & (suffixes["body"][1:] == suffixes["body"][:-1])]
+        yield rows(suffixes[old], True)
+        new = suffixes[~old]
+        same = new["head"][1:] == new["head"][:-1]
+        branching = np.r_[tied, same] | np.r_[same, False]
+        yield rows(new[:-1][branching[:-1]], False)
+        last, tied = new[-1:], bool(np.r_[tied, same][-1])
+    if tied:
+        yield rows(last, False)
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every string of the given stretches, by its own hash."""
+    for part in slices(batches, "bytes"):
+        data, bounds = joined(part.column("bytes"))
+        row, step = ranges(part.column("count").to_numpy())
+        starts = bounds[row] + step
+        string = Rolling(data)(starts, starts + length).view(np.int64)
+        start = (part.column("start").to_numpy()[row] + step).astype(np.int32)
+        own = pa.array(row)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(string), part.column("doc").take(own), part.column("version").take(own), pa.array(start)],
+            ["string", *_KEY[:3]])
 
 
-def _in_part(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Stretches with a common head, in order of documents: the strings in them that came before."""
-    head, seen = None, set()
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of strings sorted by hash, then in order of documents: all but the first of each."""
+    last = np.zeros(0, np.int64)
     for batch in batches:
-        data, bounds = joined(batch.column("bytes"))
-        count = batch.column("count").to_numpy()
-        row, step = ranges(count)
-        starts = bounds[row] + step
-        strings = Rolling(data)(starts, starts + length).tolist()
-        old, at = [], 0
-        for own, n in zip(batch.column("head").to_pylist(), count.tolist(), strict=True):
-            if own != head:
-                head, seen = own, set()
-            here = strings[at : at + n]
-            old += [s in seen for s in here]
-            seen.update(here)
-            at += n
-        old = np.array(old, bool)
-        opens = old & np.r_[True, ~old[:-1] | (row[1:] != row[:-1])] if len(old) else old
-        size = np.diff(np.r_[np.cumsum(old)[opens] - 1, old.sum()])
-        found = row[opens]
-        columns = [batch.column(k).take(pa.array(found)) for k in _KEY[:2]]
-        start = batch.column("start").to_numpy()[found] + step[opens]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], _KEY)
+        string = np.r_[last, batch.column("string").to_numpy()]
+        old = np.r_[np.zeros(1 - len(last), bool), string[1:] == string[:-1]][: batch.num_rows]
+        last = string[-1:]
+        found = batch.select(_KEY[:3]).filter(pa.array(old))
+        yield pa.RecordBatch.from_arrays([*found.columns, pa.array(np.ones(found.num_rows, np.int32))], _KEY)
 
 
 def _placed(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Joined bytes and bounds of a chunk's texts; the text of each found row, and where its stretch begins."""
     data, bounds = joined(texts["text"])
-    at = {k: i for i, k in enumerate(zip(texts["doc"].to_pylist(), texts["version"].to_pylist(), strict=True))}
-    text = np.array([at[k] for k in zip(found["doc"].to_pylist(), found["version"].to_pylist(), strict=True)], np.int64)
+    versions, wanted = texts["version"].to_numpy(), found["version"].to_numpy()
+    order = np.argsort(versions)
+    text = order[np.searchsorted(versions, wanted, sorter=order)] if len(order) else np.zeros(0, np.int64)
     return data, bounds, text, bounds[text] + found["start"].to_numpy()
 
 
@@ -194,7 +168,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 2
         data, _, _, start = _placed(texts, found)
         end = start + found["count"].to_numpy() - 1 + length
         pieces = [data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-        return found.select(["head", *_KEY]).append_column("bytes", pa.array(pieces, pa.binary()))
+        return found.select(_KEY).append_column("bytes", pa.array(pieces, pa.binary()))
 
     def remove(texts: pa.Table, found: pa.Table) -> pa.Table:
         data, bounds, _, start = _placed(texts, found)
@@ -214,13 +188,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 2
 
     place = "doc long, version long, start int, count int"
     indexed = docs.select("text", *_KEY[:2]).mapInArrow(suffixes, f"head long, body long, {place}")
-    shards = indexed.repartition(4 * chunks, "head").sortWithinPartitions("doc", "version", "start")
-    found = checkpointed(shards.mapInArrow(_index, f"head long, whole boolean, {place}"))
+    shards = indexed.repartition(4 * chunks, "head").sortWithinPartitions("head", "body", "doc", "version", "start")
+    found = checkpointed(shards.mapInArrow(_index, f"whole boolean, {place}"))
     texts = docs.groupBy("chunk")
-    pieces = texts.cogroup(found.where("not whole").groupBy(chunk.alias("chunk"))).applyInArrow(cut, f"head long, {place}, bytes binary")
-    pieces = pieces.repartition("head").sortWithinPartitions("head", "doc", "version", "start")
-    parts = pieces.mapInArrow(lambda batches: _in_part(batches, length), place)
-    runs = found.where("whole").select(*_KEY).unionByName(parts)
+    pieces = texts.cogroup(found.where("not whole").groupBy(chunk.alias("chunk"))).applyInArrow(cut, f"{place}, bytes binary")
+    strings = pieces.mapInArrow(lambda batches: _strings(batches, length), "string long, doc long, version long, start int")
+    strings = strings.repartition(4 * chunks, "string").sortWithinPartitions("string", "doc", "version", "start")
+    runs = found.where("whole").select(*_KEY).unionByName(strings.mapInArrow(_repeated, place))
     result = "doc_id long, copies long, n_bytes long, n_removed long, n_spans long, kept binary"
     left = texts.cogroup(runs.groupBy(chunk.alias("chunk"))).applyInArrow(remove, result)
     return left.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copy", "copies")

@@ -9,9 +9,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import (
@@ -82,6 +84,21 @@ def test_repeated_rows_and_null_ids_are_one_text_each(spark):
     assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(want)
 
 
+def test_common_head_takes_no_memory():
+    def batches():
+        for i in range(200):
+            own = np.arange(i * 5000, (i + 1) * 5000)
+            columns = {"head": own * 0, "body": own, "doc": own, "version": own, "start": own * 0, "count": own * 0 + 1}
+            types = {"start": pa.int32(), "count": pa.int32()}
+            yield pa.record_batch({k: pa.array(v, types.get(k, pa.int64())) for k, v in columns.items()})
+
+    tracemalloc.start()
+    found = sum(part.num_rows for part in repeats._index(batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 1_000_000 and peak < 8 << 20
+
+
 def test_likelihood_counts_and_is_a_distribution(docs):
     rows = likelihood.score(docs.selectExpr("doc_id", "text", "doc_id % 5 <> 0 AS train")).collect()
     split = {i: [*WORDS.findall(ascii_lower(t or "")), "<end>"] for i, t in enumerate(texts())}
