@@ -41,13 +41,14 @@ def _shared_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     Rows come sorted by text. A text shares no node deeper than what it has in common
     with its neighbours in that order; at the ends of the input, where a neighbour
-    is unknown, all its nodes count. ``next`` stands for the letter that follows.
+    is unknown, all its nodes count. ``next`` is the code point of the letter that follows.
     """
     for batch in slices(batches, "text"):
         data, bounds = joined(batch.column("text"))
         letters = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]  # where each letter begins
         first = np.searchsorted(letters, bounds)
         length, hashes = np.diff(first), Rolling(data)
+        codes = np.frombuffer("".join(batch.column("text").to_pylist()).encode("utf-32-le"), np.int32)
         low, high = np.zeros(len(length) - 1, np.int64), np.minimum(length[:-1], length[1:])
         while (low < high).any():  # the longest equal beginning of two neighbours, by halving
             middle = (low + high + 1) // 2
@@ -63,34 +64,41 @@ def _shared_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             batch.column("id").take(pa.array(text)), batch.column("back").take(pa.array(text)),
             pa.array(depth.astype(np.int32)),
             pa.array(hashes(bounds[:-1][text], letters[at]).view(np.int64)),
-            pa.array(hashes(letters[at], letters[at + 1]).view(np.int64)),
+            pa.array(codes[at]),
         ], ["id", "back", "depth", "node", "next"])
 
 
+def _bit(letter: str) -> str:
+    """One of 64 bits for a letter's code point, as SQL."""
+    return f"shiftleft(1L, {letter} % 64)"
+
+
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trie of distinct ``word`` values with their ``id``, as two tables.
 
-    Its edges are (``node``, ``first``, ``label``, ``child``, ``near``): an edge that
-    ends a word names it in ``near`` and has no ``child``. The states without an edit
-    are (``id``, ``node``, ``rest``), with the letters still to read.
+    Its edges are (``node``, ``first``, ``label``, ``child``, ``next``, ``near``): an edge
+    that ends a word names it in ``near`` and has no ``child``; ``next`` marks the letters
+    that may follow at a ``child``. The states without an edit are (``id``, ``node``,
+    ``rest``), with the letters still to read.
     """
     forth, back = F.concat(F.lit("<"), "word", F.lit(_END)), F.concat(F.lit(">"), F.reverse("word"), F.lit(_END))
     ways = F.explode(F.array(F.struct(F.lit(False).alias("back"), forth.alias("text")),
                              F.struct(F.lit(True).alias("back"), back.alias("text")))).alias("way")
     texts = words.select("id", ways).select("id", "way.*")
     ordered = texts.repartitionByRange("text").sortWithinPartitions("text")
-    shared = checkpointed(ordered.mapInArrow(_shared_nodes, "id long, back boolean, depth int, node long, next long"))
-    branching = shared.groupBy("node").agg(F.min("next").alias("a"), F.max("next").alias("b")).where("a <> b")
-    paths = shared.join(branching.select("node"), "node").groupBy("id", "back").agg(
-        F.array_sort(F.collect_list(F.struct("depth", "node"))).alias("path"))
+    shared = checkpointed(ordered.mapInArrow(_shared_nodes, "id long, back boolean, depth int, node long, next int"))
+    branching = shared.groupBy("node").agg(F.min("next").alias("a"), F.max("next").alias("b"),
+                                           F.bit_or(F.expr(_bit("next"))).alias("letters")).where("a <> b")
+    paths = shared.join(branching.select("node", "letters"), "node").groupBy("id", "back").agg(
+        F.array_sort(F.collect_list(F.struct("depth", "node", "letters"))).alias("path"))
     stops = texts.join(paths, ["id", "back"]).select("id", "text", "path", F.posexplode("path").alias("i", "at"))
     following = F.get("path", F.col("i") + 1)
     placed = checkpointed(stops.select(
         "id", "at.node", F.expr("substring(text, at.depth + 1)").alias("rest"),
-        (following["depth"] - F.col("at.depth")).alias("size"), following["node"].alias("child"),
+        (following["depth"] - F.col("at.depth")).alias("size"), following["node"].alias("child"), following["letters"].alias("next"),
         (F.col("at.depth") >= F.floor(F.length("text") / 2)).alias("beyond")))
     edges = placed.select("node", F.substring("rest", 1, 1).alias("first"),
-                          F.expr("substring(rest, 1, coalesce(size, length(rest)))").alias("label"), "child",
+                          F.expr("substring(rest, 1, coalesce(size, length(rest)))").alias("label"), "child", "next",
                           F.when(F.col("child").isNull(), F.col("id")).alias("near")).distinct()
     return checkpointed(edges), placed.where("beyond").select("id", "node", "rest")
 
@@ -105,18 +113,19 @@ def neighbours(words: DataFrame) -> DataFrame:
         named_struct('same', substring(rest, 1, {size} - 1) = substring(label, 2), 'rest', substring(rest, {size}))),
         way -> way.same)""")
     foreign = states.join(edges, "node").where("first <> substring(rest, 1, 1)")
-    moved = foreign.select("id", "child", "near", F.explode(ways).alias("way")).select("id", "child", "near", "way.rest")
+    moved = foreign.select("id", "child", "next", "near", F.explode(ways).alias("way")).select("id", "child", "next", "near", "way.rest")
     ended = []
     while True:
-        # A word is found where both end together; a state with nothing left inside the trie is lost.
-        moved = checkpointed(moved.where("(near is null) = (rest <> '')"))
+        # A word is found where both end together; inside the trie, some letter has to match next.
+        able = f"if(near is null, rest <> '' and (next & {_bit('ascii(rest)')}) <> 0, rest = '')"
+        moved = checkpointed(moved.where(able).select("id", "child", "near", "rest"))
         ended.append(moved.where("near is not null").select("id", "near"))
         inside = moved.where("near is null").select("id", F.col("child").alias("node"), "rest",
                                                     F.substring("rest", 1, 1).alias("first"))
         if inside.isEmpty():
             return reduce(DataFrame.unionByName, ended).distinct()
         moved = inside.join(edges, ["node", "first"]).where("startswith(rest, label)").select(
-            "id", "child", "near", F.expr(f"substring(rest, {size} + 1)").alias("rest"))
+            "id", "child", "next", "near", F.expr(f"substring(rest, {size} + 1)").alias("rest"))
 
 
 def spelling_variants(words: DataFrame, min_length: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
