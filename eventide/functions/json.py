@@ -22,19 +22,17 @@ _MIN_EPOCH_MS = -62135596800000
 _MAX_EPOCH_MS = 253402300799999
 
 
-_END = "end-of-payload"
-
-
 def parse_payload(value: Column) -> Column:
     """JSON text to VARIANT; null for text that is not one whole JSON value.
 
     The parser stops after the first value, so ``{..} junk`` would pass. Read as
-    the first element of an array with a known second one, it does not. An
-    object that repeats a key is not valid either.
+    the first of exactly two elements of an array, it does not. An object that
+    repeats a key is not valid either: which of its values is meant is unknown.
+    The text is parsed once.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
-    whole = F.try_variant_get(both, "$[1]", "string") == _END
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    elements = F.array(F.try_variant_get(both, "$", "array<variant>"))
+    return F.get(F.get(F.filter(elements, lambda e: F.size(e) == 2), F.lit(0)), F.lit(0))
 
 
 def json_type(payload: Column, field: str) -> Column:

@@ -152,3 +152,9 @@ def score_quantiles(scores: DataFrame, accuracy: int = 1000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("events"), q.alias("q"))
         .select("page_id", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def page_profiles(events: DataFrame) -> DataFrame:
+    """Each page as one point: ``events`` and ``features``, its mean clicks, stay and vote."""
+    means = [F.avg(F.col(c).cast("double")) for c in ("clicks", "stay_minutes", "vote")]
+    return events.groupBy("page_id").agg(F.count(F.lit(1)).alias("events"), F.array(*means).alias("features"))

@@ -129,6 +129,44 @@ def keyed_messages(clicks: DataFrame, key: str = "uid", value: str = "value") ->
     return clicks.select("msg_partition", "msg_offset", F.col(key).alias("key"), F.col(value).alias("value"))
 
 
+def topic_positions(messages: DataFrame, partitions: int = 8) -> DataFrame:
+    """Where keyed messages go in a topic: ``target_partition`` by the key alone, and ``target_offset``.
+
+    Offsets run from 0 in each target partition, by source partition and offset,
+    so messages of one key keep their order. They are counted within blocks of source
+    offsets first, so no task has to number a whole partition.
+    """
+    block = F.floor(F.col("msg_offset") / 65_536).alias("block")
+    target = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("target_partition")
+    dealt = messages.select("*", target, block)
+    part = ["target_partition", "msg_partition", "block"]
+    before = Window.partitionBy("target_partition").orderBy("msg_partition", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(*part).agg(F.count(F.lit(1)).alias("n")).select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("msg_offset")) - 1
+    return dealt.withColumn("place", place).join(starts, part).select(
+        "msg_partition", "msg_offset", "target_partition", (F.col("first") + F.col("place")).alias("target_offset"), "key", "value")
+
+
+def user_sketches(clicks: DataFrame, size: int = 14) -> DataFrame:
+    """One mergeable summary of users (``users``, a HyperLogLog sketch) per UTC ``day`` of event time."""
+    timed = clicks.where(F.col("event_time").isNotNull())
+    # Sketches skip empty strings, which are valid ids, so they get hashes.
+    return timed.groupBy(F.to_date("event_time").alias("day")).agg(F.hll_sketch_agg(F.xxhash64("uid"), size).alias("users"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """Summaries of the same day as one; users in several of them count once."""
+    return sketches.groupBy("day").agg(F.hll_union_agg("users").alias("users"))
+
+
+def active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Estimated users of the ``days`` calendar days up to each day, and of all days so far, from stored summaries."""
+    order = Window.orderBy(F.unix_date("day"))  # a row for each day
+    week = F.hll_union_agg("users").over(order.rangeBetween(1 - days, 0))
+    return sketches.select("day", F.hll_sketch_estimate(week).alias(f"users_{days}_days"),
+                           F.hll_sketch_estimate(F.hll_union_agg("users").over(order)).alias("users_to_date"))
+
+
 def delivery_delay(clicks: DataFrame, late_after: str = "10 minutes", accuracy: int = 1000) -> DataFrame:
     """How long click events take to arrive, per UTC hour of arrival.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import parse_double, parse_int, parse_long
@@ -178,3 +178,56 @@ def report_lines(results: DataFrame) -> DataFrame:
         F.concat_ws("\t", text(F.col("ftime")), text(F.col("serial_no").cast("string")),
                     text(F.col("express")), text(amount)).alias("line")
     )
+
+
+def payment_orders(log: DataFrame) -> DataFrame:
+    """Order records with an integer ``orderid``, with their member, payment status and amount."""
+    records = kv_records(non_empty(log.select("msg_time", "msg_partition", "msg_offset", "value")))
+    fields = {"orderid": "bigint", "memberid": "bigint", "paymentstatus": "int", "orderamount": "double"}
+    return select_fields(records, fields).where(F.col("orderid").isNotNull()).select(
+        "orderid", "msg_time", "msg_partition", "msg_offset", "memberid", "paymentstatus", "orderamount")
+
+
+def newest_orders(records: DataFrame) -> DataFrame:
+    """The newest record of each order, taken whole: by time, then partition, then offset."""
+    row = F.struct(*[c for c in records.columns if c != "orderid"])  # starts with time, partition and offset
+    return records.groupBy("orderid").agg(F.max(row).alias("row")).select("orderid", "row.*")
+
+
+def member_values(orders: DataFrame) -> DataFrame:
+    """Last order, number of orders and summed amount of each member; ``orders`` has a row for each order."""
+    return orders.where(F.col("memberid").isNotNull()).groupBy("memberid").agg(
+        F.max("msg_time").alias("last_order"), F.count(F.lit(1)).alias("orders"),
+        F.round(F.coalesce(F.sum("orderamount"), F.lit(0.0)), 2).alias("amount"))
+
+
+def rated_members(members: DataFrame, ratings: int = 5) -> DataFrame:
+    """Members rated 1 to ``ratings`` by how recently, how often and for how much they ordered.
+
+    A rating rests on the share of members with a smaller value, so equal values
+    get equal ratings. ``members`` is read several times; store it before.
+    """
+    total, rated = members.count(), members
+    values = {"recency": F.unix_micros("last_order"), "frequency": F.col("orders"), "spend": F.col("amount")}
+    for name, value in values.items():
+        smaller = _smaller(members.select(value.alias("value")))
+        rating = (1 + F.floor(ratings * F.col("smaller") / F.lit(max(total, 1)))).cast("int")
+        rated = rated.withColumn("value", value).join(smaller.select("value", rating.alias(name)), "value").drop("value")
+    return rated.select("memberid", "last_order", "orders", "amount", "recency", "frequency", "spend")
+
+
+def _smaller(rows: DataFrame, ranges: int = 200) -> DataFrame:
+    """For each distinct ``value``, how many rows have a smaller one.
+
+    Rows are counted within ranges of values and then over the ranges, so no task
+    has to order them all.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = rows.agg(F.percentile_approx("value", shares)).first()[0] or [0]
+    part = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda cut: cut < F.col("value")))
+    times = rows.groupBy("value").agg(F.count(F.lit(1)).alias("n")).withColumn("part", part)
+    until = lambda order: F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = times.groupBy("part").agg(F.sum("n").alias("n")).select("part", until(Window.orderBy("part")).alias("earlier"))
+    within = until(Window.partitionBy("part").orderBy("value")).alias("within")
+    return times.select("part", "value", within).join(earlier, "part").select(
+        "value", (F.col("within") + F.col("earlier")).alias("smaller"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import behavior as ops
+from eventide.operators.clustering import assign_clusters, centre_literal, fit_clusters, ordered_centres, refine_centres
 from eventide.plans import table
 from eventide.session import scratch_path
 from eventide.sources.feeds import distinct_records
@@ -81,3 +82,17 @@ def daily_top_pages(spark: SparkSession, base: str) -> DataFrame:
 def page_score_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of scores per page."""
     return ops.score_quantiles(scored_behavior(spark, base))
+
+
+def page_behavior_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Pages in two segments by their mean clicks, stay and vote; each page counts once, however often it is seen."""
+    events = parsed_behavior(spark, base).where(F.col("error").isNull())
+    path = scratch_path(spark, "page-profiles")
+    ops.page_profiles(events).write.parquet(path)
+    pages = spark.read.parquet(path)
+    if pages.isEmpty():
+        centres = []
+    else:
+        centres = ordered_centres(refine_centres(pages, fit_clusters(pages).clusterCenters()))
+    center = F.get(centre_literal(centres), F.col("cluster")).alias("center")
+    return assign_clusters(pages, centres).select("page_id", "events", "features", "cluster", center)

@@ -90,17 +90,9 @@ def publish_to_folder(df: DataFrame, folder: str, topic: str, source: str) -> Da
 def write_batch_deltas(deltas: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's per-key deltas as partition ``batch_id=N``.
 
-    Overwriting only that partition makes a replayed batch replace its own
-    earlier deltas instead of adding them again.
+    A replayed batch replaces its own earlier deltas instead of adding them again.
     """
-    (deltas.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def counter_totals(spark: SparkSession, path: str, key: str, value: str, total: str = "total") -> DataFrame:
-    """Durable counters: the sum of all stored batch deltas per key."""
-    return spark.read.parquet(path).groupBy(key).agg(F.sum(value).cast("bigint").alias(total))
+    deltas.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def increment_counters(deltas: DataFrame, make_client, hash_name: str, key: str, value: str) -> None:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventide.operators.positions import merged_ranges, received_ranges, unseen_records
+from eventide.sources.batch_table import BatchTable
 from eventide.sources.sinks import write_batch_deltas
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,3 +85,50 @@ def batch_metrics(spark: SparkSession, path: str) -> DataFrame:
     ``batch_id``, ``input_rows``, ``processing_ms``."""
     stored = spark.read.schema("input_rows BIGINT, processing_ms BIGINT, batch_id BIGINT").parquet(path)
     return stored.select("batch_id", "input_rows", "processing_ms")
+
+
+def received_positions(spark: SparkSession, path: str, topics: bool = False) -> BatchTable:
+    """What a stream has received, as ranges of offsets in a table at ``path``."""
+    key = _partition_key(topics)
+    schema = ("topic string, " if topics else "") + "msg_partition int, first_offset long, last_offset long"
+    return BatchTable(spark, path, schema, lambda ranges: merged_ranges(ranges, key))
+
+
+def _partition_key(topics: bool) -> list[str]:
+    return ["topic", "msg_partition"] if topics else ["msg_partition"]
+
+
+def once_per_record(handle: Callable[[DataFrame, int], None], path: str, topics: bool = False,
+                    compact_every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A batch handler that gets each record of a feed once, however often and late it is delivered.
+
+    What has been received is kept at ``path`` as ranges of offsets, which grow
+    with the gaps in a feed, not with its records. A replayed batch compares
+    itself with what came before it, so ``handle`` gets the same rows again.
+    """
+    key = _partition_key(topics)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        seen = received_positions(batch.sparkSession, path, topics)
+        handle(unseen_records(batch, seen.read(before=batch_id), key), batch_id)
+        seen.write(received_ranges(batch, key), batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            seen.compact(batch_id - 1)
+
+    return run
+
+
+def start_positions(feed: DataFrame, path: str, checkpoint: str, topics: bool = False, available_now: bool = False,
+                    every: str | None = None) -> StreamingQuery:
+    """Only note which offsets arrive, in the table of :func:`received_positions` at ``path``."""
+    narrow = feed.select(*_partition_key(topics), "msg_offset")
+    return start(per_batch(narrow, once_per_record(lambda batch, batch_id: None, path, topics)), checkpoint, every, available_now)
+
+
+def forget_last_commit(spark: SparkSession, checkpoint: str) -> None:
+    """Make a stopped query run its last batch again, as after a crash at its end."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    commits = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().isdigit()]
+    if commits:
+        fs.delete(max(commits, key=lambda p: int(p.getName())), False)

@@ -10,8 +10,7 @@ from eventide.operators import counts as ops
 from eventide.sources.feeds import TOPIC_RECORD_KEY
 from eventide.sources.files import stream_socket
 from eventide.sources.sinks import publish, write_batch_deltas
-from eventide.streaming.popularity import dedup_stream
-from eventide.streaming.runner import per_batch, start, with_metrics
+from eventide.streaming.runner import once_per_record, per_batch, start, with_metrics
 
 
 def start_file_word_counts(lines: DataFrame, out: str, checkpoint: str, sep: str = ",",
@@ -49,13 +48,14 @@ def start_topic_word_counts(feed: DataFrame, out: str, checkpoint: str, sep: str
                             every: str | None = None) -> StreamingQuery:
     """Count space-separated tokens of each micro-batch of a topic feed,
     without the stop tokens; ``word``, ``count`` per batch in ``out``."""
-    messages = dedup_stream(feed.where(F.col("value").isNotNull()).select(*TOPIC_RECORD_KEY, "value"),
-                            list(TOPIC_RECORD_KEY))
+    messages = feed.select(*TOPIC_RECORD_KEY, "value")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch_deltas(ops.word_counts(ops.drop_tokens(ops.tokens(batch, sep), stop)), out, batch_id)
+        words = ops.tokens(batch.where(F.col("value").isNotNull()), sep)
+        write_batch_deltas(ops.word_counts(ops.drop_tokens(words, stop)), out, batch_id)
 
-    return start(per_batch(messages, emit), checkpoint, every, available_now)
+    once = once_per_record(emit, f"{checkpoint.rstrip('/')}-received", topics=True)
+    return start(per_batch(messages, once), checkpoint, every, available_now)
 
 
 def summed_counts(spark: SparkSession, out: str, by: tuple[str, ...] = ()) -> DataFrame:
@@ -84,8 +84,7 @@ def start_relay(feed: DataFrame, source_topic: str, target_topic: str, checkpoin
     relay_target(source_topic, target_topic)
     if not servers and not folder:
         raise ValueError("give Kafka servers or a target folder")
-    messages = dedup_stream(feed.where(F.col("topic") == source_topic)
-                            .select(*TOPIC_RECORD_KEY, "value"), list(TOPIC_RECORD_KEY))
+    messages = feed.where(F.col("topic") == source_topic).select(*TOPIC_RECORD_KEY, "value")
     tagged = ops.tag_messages(messages, suffix)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +93,8 @@ def start_relay(feed: DataFrame, source_topic: str, target_topic: str, checkpoin
         else:
             write_batch_deltas(batch.select("msg_partition", "msg_offset", "value"), folder, batch_id)
 
-    return start(per_batch(tagged, emit), checkpoint, every, available_now)
+    once = once_per_record(emit, f"{checkpoint.rstrip('/')}-received", topics=True)
+    return start(per_batch(tagged, once), checkpoint, every, available_now)
 
 
 def relayed_per_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 import os
+import time
 
-from pyspark.sql import functions as F
-
-from eventide.sources.files import read_lines
+from eventide.sources.files import read_lines, stream_lines
 from eventide.sources.sinks import REJECTED, VALID, read_quarantined, write_lines, write_quarantined
 from eventide.streaming.runner import console, start
 
@@ -24,11 +23,14 @@ def test_quarantine_split(spark, scratch):
 
 
 def test_interval_trigger_and_console(spark, scratch):
-    stream = spark.readStream.format("rate").option("rowsPerSecond", 5).load().select(F.col("value"))
-    q = start(console(stream, n=3), os.path.join(scratch, "ck"), every="1 second")
+    folder = os.path.join(scratch, "lines")
+    write_lines(spark.createDataFrame([("a",), ("b",)], "line string"), folder)
+    q = start(console(stream_lines(spark, folder), n=3), os.path.join(scratch, "ck"), every="1 second")
     try:
-        q.processAllAvailable()
-        assert q.isActive and q.lastProgress is not None
+        deadline = time.monotonic() + 60
+        while sum(p.numInputRows for p in q.recentProgress) < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert q.isActive and sum(p.numInputRows for p in q.recentProgress) == 2
     finally:
         q.stop()
 
