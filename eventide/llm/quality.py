@@ -8,6 +8,8 @@ its scores probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
@@ -79,13 +81,17 @@ class Model:
         z = np.clip((x - self.mean) / self.scale, -8, 8) @ self.turn + self.shift
         return np.column_stack([np.cos(z) * np.sqrt(2 / len(self.shift)), np.ones(len(x))])
 
+    def scores(self, x: np.ndarray, calibrated: bool = True) -> np.ndarray:
+        """Score of each row of statistics."""
+        raw = self.features(x) @ self.weights
+        return np.interp(raw, *self.steps) if calibrated else raw
+
     def score(self, column: str, calibrated: bool = True) -> Column:
         """Score of each row's statistics in ``column``."""
 
         @F.arrow_udf(DoubleType())
         def apply(x: pa.Array) -> pa.Array:
-            raw = self.features(_matrix(x)) @ self.weights
-            return pa.array(np.interp(raw, *self.steps) if calibrated else raw)
+            return pa.array(self.scores(_matrix(x), calibrated))
 
         return apply(column)
 
@@ -160,4 +166,10 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``; all columns stay."""
     model = train_on(docs.select("doc_id", statistics("text").alias("statistics")), labels)
-    return docs.where(model.score(statistics("text")) >= least)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield part.filter(pa.array(model.scores(_statistics(part.column("text"))) >= least))
+        pa.default_memory_pool().release_unused()  # the worker goes on to other stages
+
+    return docs.mapInArrow(good, docs.schema)

@@ -67,26 +67,31 @@ def prefix_length(count: np.ndarray, percent: int) -> np.ndarray:
     return count - -(-count * percent // 100) + 1
 
 
-def prefixes(docs: DataFrame, percent: int, chunk_bytes: int = 6 << 20) -> DataFrame:
+def prefixes(docs: DataFrame, percent: int, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Of every text: ``doc_id``, ``n_shingles``, ``node``, and the part of its prefix that other texts hold too.
 
     Chunks of documents ask how many texts hold each of their shingles, by half
     the shingle's hash, and get the counts back in the order asked. So the order
     of shingles rests on the whole corpus, and no task needs a list of them all.
+    A chunk asks only where it has shingles, so there are never more requests than those.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + size // chunk_bytes
     texts = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")).groupBy("chunk")
-    cuts = [i * (1 << 32) // chunks for i in range(1, chunks)]
+
+    asked_schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("shingles", pa.binary()), ("times", pa.binary())])
 
     def halves(found: np.ndarray) -> np.ndarray:
         return (found >> np.uint64(32)).astype(np.uint32)
 
     def ask(rows: pa.Table) -> pa.Table:
         found, times = np.unique(halves(shingles(rows["text"])[0]), return_counts=True)
-        at = np.searchsorted(found, cuts)
+        bucket, at = np.unique(found.astype(np.uint64) * np.uint64(chunks) >> np.uint64(32), return_index=True)
+        at = at[1:]
+        if not len(bucket):
+            return pa.table({"bucket": [], "chunk": [], "shingles": [], "times": []}, asked_schema)
         return pa.table({
-            "bucket": pa.array(range(chunks), pa.int32()), "chunk": pa.array([rows["chunk"][0].as_py()] * chunks, pa.int32()),
+            "bucket": pa.array(bucket.astype(np.int32)), "chunk": pa.array([rows["chunk"][0].as_py()] * len(bucket), pa.int32()),
             "shingles": pa.array([f.tobytes() for f in np.split(found, at)], pa.binary()),
             "times": pa.array([packed(t.astype(np.int32).tobytes()) for t in np.split(times, at)], pa.binary())})
 
@@ -94,14 +99,15 @@ def prefixes(docs: DataFrame, percent: int, chunk_bytes: int = 6 << 20) -> DataF
         found = [np.frombuffer(s.as_py(), np.uint32) for s in asked["shingles"]]
         times = np.concatenate([np.frombuffer(unpacked(t.as_py()), np.int32) for t in asked["times"]])
         _, at = np.unique(np.concatenate(found), return_inverse=True)
-        total = np.bincount(at, times).astype(np.int32)[at]
+        total = np.minimum(np.bincount(at, times), np.iinfo(np.int32).max).astype(np.int32)[at]  # beyond that, all are frequent
         parts = np.split(total, np.cumsum([len(f) for f in found])[:-1])
         return pa.table({"bucket": asked["bucket"], "chunk": asked["chunk"],
                          "times": pa.array([packed(t.tobytes()) for t in parts], pa.binary())})
 
     def choose(rows: pa.Table, answers: pa.Table) -> pa.Table:
         found, count = shingles(rows["text"])
-        times = np.concatenate([np.frombuffer(unpacked(t.as_py()), np.int32) for t in answers.sort_by("bucket")["times"]])
+        parts = [np.frombuffer(unpacked(t.as_py()), np.int32) for t in answers.sort_by("bucket")["times"]]
+        times = np.concatenate([np.zeros(0, np.int32), *parts])
         held = times[np.unique(halves(found), return_inverse=True)[1]]
         order = np.lexsort((found, held, np.repeat(np.arange(len(count)), count)))
         text, place = ranges(np.where(count > 0, prefix_length(count, percent), 0))
