@@ -123,12 +123,23 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _placed(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Joined bytes and bounds of a chunk's texts; the text of each found row, and where its stretch begins."""
     data, bounds = joined(texts["text"])
-    versions, wanted = texts["version"].to_numpy(), found["version"].to_numpy()
+    versions, wanted = (mix(t["doc"].to_numpy().astype(np.uint64)) ^ t["version"].to_numpy().astype(np.uint64) for t in (texts, found))
     order = np.argsort(versions)
     text = order[np.searchsorted(versions, wanted, sorter=order)] if len(order) else np.zeros(0, np.int64)
     return data, bounds, text, bounds[text] + found["start"].to_numpy()
 
 
+def _versions(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``version`` 0 wherever all rows of a ``doc`` have the same one.
+
+    So it costs next to nothing in the tables of suffixes and strings.
+    """
+    several = docs.groupBy("doc").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a <> b")
+    marked = checkpointed(several.select("doc", F.lit(True).alias("several")))
+    version = F.when(F.col("several"), F.col("version")).otherwise(F.lit(0).cast("long"))
+    return docs.join(marked, "doc", "left").withColumn("version", version).drop("several")
+
+
 def _distinct(docs: DataFrame) -> DataFrame:
     """Rows that repeat both ``doc`` and ``version`` as one, with their number in ``copies``; only texts of such rows are shuffled."""
     copied = checkpointed(docs.groupBy("doc", "version").agg(F.count("*").alias("copies")).where("copies > 1"))
@@ -152,8 +163,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 2
                        F.xxhash64("doc_id", text).alias("version"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + size // chunk_bytes
-    chunk = F.pmod("version", F.lit(chunks)).cast("int")
-    docs = _distinct(docs).withColumn("chunk", chunk)
+    chunk = F.pmod(F.xxhash64("doc", "version"), F.lit(chunks)).cast("int")
+    docs = _distinct(_versions(docs)).withColumn("chunk", chunk)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
