@@ -50,14 +50,16 @@ def tally(grams: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _dealt(grams: np.ndarray, counts: np.ndarray, buckets: int, chunk: int) -> pa.Table:
-    """Requests of one chunk: a row for each range of hashes."""
+    """Requests of one chunk: a row for each range of hashes that holds any of its grams."""
     width = (1 << 64) // buckets + 1
     cuts = np.searchsorted(grams, np.array([i * width for i in range(1, buckets)], np.uint64))
-    split = [*zip(np.split(grams, cuts), np.split(counts, cuts), strict=True)]
+    ends = np.r_[0, cuts, len(grams)]
+    asked = np.flatnonzero(np.diff(ends))
+    split = [slice(ends[i], ends[i + 1]) for i in asked]
     return pa.table({
-        "bucket": pa.array(range(buckets), pa.int32()), "chunk": pa.array([chunk] * buckets, pa.int32()),
-        "grams": pa.array([g.tobytes() for g, _ in split], pa.binary()),
-        "counts": pa.array([packed(c.astype(np.int32).tobytes()) for _, c in split], pa.binary())})
+        "bucket": pa.array(asked, pa.int32()), "chunk": pa.array([chunk] * len(asked), pa.int32()),
+        "grams": pa.array([grams[s].tobytes() for s in split], pa.binary()),
+        "counts": pa.array([packed(counts[s].astype(np.int32).tobytes()) for s in split], pa.binary())})
 
 
 _REQUEST = "bucket int, chunk int, grams binary, counts binary"
@@ -140,12 +142,12 @@ def score(docs: DataFrame, strength: float = 300.0, chunk_bytes: int = 6 << 20)
 
     def answer(requests: pa.Table) -> pa.Table:
         asked, grams, counts = _sums(requests)
-        found = [packed(counts[np.searchsorted(grams, a)].astype(np.int32).tobytes()) for a in asked]
+        found = [packed(counts[np.searchsorted(grams, a)].tobytes()) for a in asked]
         return pa.table({"bucket": requests["bucket"], "chunk": requests["chunk"], "counts": pa.array(found, pa.binary())})
 
     def walk(texts: pa.Table, answers: pa.Table) -> pa.Table:
         found, sizes, grams = grams_of(texts)
-        counts = [np.frombuffer(unpacked(c.as_py()), np.int32) for c in answers.sort_by("bucket")["counts"]]
+        counts = [np.frombuffer(unpacked(c.as_py()), np.int64) for c in answers.sort_by("bucket")["counts"]]
         model = Automaton(np.unique(grams), np.concatenate(counts), n, v, strength)
         count, base, full = model.walk(found)
         at = np.cumsum(sizes) - sizes

@@ -206,3 +206,11 @@ def test_long_runs_of_numbers_and_pairs_take_linear_time():
     text = "mail a.b@example.com or 10.0.0.1\n" * 5000
     half = type("Trees", (), {"__call__": lambda self, x: np.full(len(x), 0.5)})()
     assert personal.spans(text, half, [0.6] * 4) == personal.pattern_spans(text)
+
+
+def test_counts_of_words_beyond_32_bits():
+    grams = np.array([5, 1 << 40, 1 << 63], np.uint64)
+    requests = likelihood._dealt(grams, np.array([1 << 30, 1, 2]), 1000, 7)
+    assert requests.num_rows == 2  # only ranges that hold a gram are asked
+    _, found, counts = likelihood._sums(pa.concat_tables([requests] * 6))
+    assert found.tolist() == grams.tolist() and counts.tolist() == [6 << 30, 6, 12]
