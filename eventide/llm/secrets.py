@@ -1,9 +1,10 @@
 """Secrets in texts: fixed patterns plus assignment-aware lexing.
 
 Patterns find credentials by their look. The lexer reads source code and
-configuration as name-literal pairs, follows constants from name to name, and
-scores each literal by the names it ends up in: ``K = "x7.."; password = K``
-marks the literal although nothing near it says so.
+configuration as name-literal pairs (escaped, joined and multi-line strings, key
+blocks and markup included), follows constants from name to name, and scores
+each literal by the names it ends up in: ``K = "x7.."; password = K`` marks the
+literal although nothing near it says so.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +37,31 @@ SENSITIVE = {
 #: Parts of names whose values only describe or count a secret.
 HARMLESS = {"length", "len", "count", "min", "max", "name", "file", "path", "field", "type", "id", "url", "header",
             "policy", "expiry", "ttl", "label", "hint", "public"}
-PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your[_-]|dummy|xxxx|\*\*\*|^<.*>$|\$\{|%\(")
+PLACEHOLDER = re.compile(
+    r"(?i)change.?me|example|placeholder|your[_-]|dummy|xxxx+|\*\*\*+|^<[^>]*>$|\$\{[^}]*\}?|\$[A-Za-z_]\w*$|%\([^)]*\)?")
+
+# Names are tried only where their run of characters begins, and nothing is given back once read: so time is linear.
+_TARGET = re.compile(
+    r"""(?<![\w.-])(?:(?![A-Za-z_])[\w.-])*+(?P<name>[A-Za-z_][\w.-]*+)["']?+\]?+[\x20\t]*+"""
+    r"""(?::[\x20\t]*+[A-Za-z_][\w.]*+[\x20\t]*+=|:=|=>|={1,3}+|:)[\x20\t]*+(?:\([\x20\t]*+\n?+[\x20\t]*+)?+""")
+_STRING = re.compile(
+    r"""(?s)[rbfuRBFU]{0,2}(?:"{3}(?P<a>(?:[^"\\]++|\\.|"(?!""))*+)"{3}|'{3}(?P<b>(?:[^'\\]++|\\.|'(?!''))*+)'{3}"""
+    r"""|"(?P<c>(?:[^"\\\n]++|\\.)*+)"|'(?P<d>(?:[^'\\\n]++|\\.)*+)'|`(?P<e>[^`]*+)`)""")
+_BLOCK = re.compile(r"[|>][-+]?[\x20\t]*+\n(?P<f>(?:[\x20\t]++(?:-----[A-Z\x20]++-----|[^\s:]++)[\x20\t]*+(?:\n|\Z))++)")
+_BARE = re.compile(r"""(?:\$\{[\w.-]++\}|[^\s"'`#;,()\[\]{}<])++""")
+_CONSTANT = re.compile(r"[A-Za-z_][\w.]*+(?![\w/=-])")
+_USED = re.compile(r"\$\{?([A-Za-z_][\w.-]*+)")
+_PLUS = re.compile(r"""[\x20\t]*+(?:\\?\n[\x20\t]*+)?+(?:\+|\.\.?|&)\s*+(?=["'`A-Za-z_])""")
+_NEXT = re.compile(r"""[\x20\t]*+(?:\\?\n[\x20\t]*+)?+(?=["'])""")
+_NAMED = re.compile(r"[\x20\t]*+[:=]")
+
+_TAG = re.compile(r"<([A-Za-z_][\w.:-]*+)([^<>]*+)>([^<]*+)")
+_ATTRIBUTE = re.compile(r"""(?<![\w:-])(name|key|id|value)[\x20\t]*+=[\x20\t]*+(?:"([^"]*+)"|'([^']*+)')""")
 
-# A name is tried only where its run of characters begins, and nothing is given back once read: so time is linear.
-_PAIR = re.compile(
-    r"""(?<![\w.-])(?:(?![A-Za-z_])[\w.-])*+(?P<name>[A-Za-z_][\w.-]*+)["']?+\]?+[\x20\t]*+(?::=|=>|=|:)[\x20\t]*+"""
-    r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[^\s"'#;,()\[\]{}]++))""")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*\Z")
+_FRAME = re.compile(r"-----[A-Z\x20]++-----|\\[nr]")
+
+Span = tuple[int, int]
 
 
 def name_score(name: str) -> float:
@@ -54,30 +73,99 @@ def name_score(name: str) -> float:
 
 
 def value_score(value: str) -> float:
-    """0 to 1: how random a literal looks (length and entropy; placeholders get 0)."""
-    # A placeholder shows at either end; in the middle, long random text holds such words by chance.
-    if len(value) < 8 or PLACEHOLDER.search(value[:100] + value[100:][-100:]) or " " in value.strip():
+    """0 to 1: how random a literal looks (length and entropy; placeholders get 0).
+
+    Lines of a key block count as one value. Words that mark a placeholder must
+    make up a tenth of the value: long random text holds some by chance.
+    """
+    value = "".join(line.strip() for line in _FRAME.sub("", value).split("\n"))
+    if len(value) < 8 or " " in value or 10 * sum(len(m[0]) for m in PLACEHOLDER.finditer(value)) >= len(value):
         return 0.0
     counts = Counter(value)
     entropy = -sum(c / len(value) * math.log2(c / len(value)) for c in counts.values())
     return min(1.0, entropy / 3.0) * min(1.0, len(value) / 12)
 
 
-def literal_spans(text: str, least: float = 0.5) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through constants."""
-    known: dict[str, tuple[int, int]] = {}
-    best: dict[tuple[int, int], float] = {}
+def _expression(text: str, at: int, known: dict[str, int]) -> tuple[list[Span], list[int], int]:
+    """Literals of the value that begins at ``at``, the assignments it refers to, and its end.
+
+    A value is a string, strings and constants joined by an operator or by
+    standing next to each other, an indented block, or a bare word.
+    """
+    if block := _BLOCK.match(text, at):
+        return [block.span("f")], [], block.end()
+    literals, used, end, beside = [], [], at, False
+    while True:
+        if found := _STRING.match(text, at):
+            if beside and _NAMED.match(text, found.end()):
+                break  # the name of the next pair
+            literals.append(found.span(found.lastgroup))
+            used += [known[n] for n in _USED.findall(found[0]) if n in known]
+        elif (found := _CONSTANT.match(text, at)) and found[0] in known:
+            used.append(known[found[0]])
+        elif not literals and not used and (found := _BARE.match(text, at)):
+            called = text[found.end() : found.end() + 1] in ("(", "[") and _CONSTANT.fullmatch(found[0])
+            used += [known[n] for n in _USED.findall(found[0]) if n in known]
+            return [] if called else [found.span()], used, found.end()
+        else:
+            break
+        end = found.end()
+        plus = _PLUS.match(text, end)
+        beside = not plus
+        follows = plus or (_NEXT.match(text, end) if literals else None)
+        if not follows:
+            break
+        at = follows.end()
+    return literals, used, end
+
+
+def _settings(text: str) -> Iterator[tuple[Span, Span]]:
+    """Names and literals in markup: ``<name>literal</name>``, or a tag with a name or key and a value."""
+    for tag in _TAG.finditer(text):
+        name, span = tag.span(1), tag.span(3)
+        for attribute in _ATTRIBUTE.finditer(text, *tag.span(2)):
+            if attribute[1] == "value":
+                span = attribute.span(attribute.lastindex)
+            else:
+                name = attribute.span(attribute.lastindex)
+        yield name, span
+
+
+def literal_spans(text: str, least: float = 0.5) -> list[Span]:
+    """Spans of literals that reach a sensitive name, directly or through constants.
+
+    Joined literals form one value and one span, from the first to the last.
+    """
+    known: dict[str, int] = {}
+    scores: list[float] = []
+    literals: list[list[Span]] = []
+    uses: list[list[int]] = []
     at = 0
-    while m := _PAIR.search(text, at):
-        kind = m.lastgroup
-        value, span = m[kind], m.span(kind)
+    while target := _TARGET.search(text, at):
+        found, used, at = _expression(text, target.end(), known)
         # A literal with spaces is no secret, but may hold code or settings with pairs of their own.
-        at = m.start(kind) if kind != "bare" and " " in value.strip() else m.end()
-        if kind == "bare" and _IDENTIFIER.match(value) and value in known:
-            span = known[value]
-        known[m["name"]] = span
-        best[span] = max(best.get(span, 0.0), name_score(m["name"]))
-    return sorted(s for s, score in best.items() if score and score * value_score(text[s[0]:s[1]]) >= least)
+        at = next((a for a, b in found if " " in text[a:b].strip()), at)
+        known[target["name"]] = len(scores)
+        scores.append(name_score(target["name"]))
+        literals.append(found)
+        uses.append(used)
+    for i in reversed(range(len(scores))):  # constants are set before they are used
+        for j in uses[i]:
+            scores[j] = max(scores[j], scores[i])
+    names = set()
+    if "</" in text or "/>" in text:
+        for name, span in _settings(text):
+            names.add(name)
+            scores.append(name_score(text[slice(*name)]))
+            literals.append([span])
+    out = set()
+    for score, found in zip(scores, literals, strict=True):
+        if score and found:
+            if score * value_score("".join(text[a:b] for a, b in found)) >= least:
+                out.add((found[0][0], found[-1][1]))
+            else:
+                out.update(s for s in found if score * value_score(text[slice(*s)]) >= least)
+    return sorted(out - names)
 
 
 def spans(text: str) -> list[tuple[int, int, int]]:
@@ -88,7 +176,7 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         found.sort()
         starts, reach = [s for s, _, _ in found], [0, *accumulate((e for _, _, e in found), max)]
         found += [(a, 3, b) for a, b in literal_spans(text) if b > reach[bisect_right(starts, a)]]
