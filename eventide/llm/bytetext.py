@@ -87,6 +87,19 @@ def unpacked(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
+def written(rows: pa.RecordBatch) -> bytes:
+    """Rows as packed bytes: compressed together, they take far less room in a shuffle."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema) as stream:
+        stream.write_batch(rows)
+    return packed(out.getvalue(), level=5)
+
+
+def rows_of(data: bytes) -> pa.Table:
+    """Inverse of :func:`written`."""
+    return pa.ipc.open_stream(unpacked(data)).read_all()
+
+
 class Rolling:
     """Hashes of any byte ranges of one byte array, in constant time each."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.bytetext import packed, ranges, slices, unpacked
+from eventide.llm.bytetext import packed, ranges, rows_of, slices, unpacked, written
 from eventide.llm.tables import documents
 
 #: No token of a tokenizer that drops white space reaches across these gaps.
@@ -48,19 +48,6 @@ def from_numbers(values: list[int]) -> bytes:
     return packed(np.array(values, np.int32).tobytes())
 
 
-def _written(rows: pa.RecordBatch) -> bytes:
-    """Rows as packed bytes: compressed together, they take far less room in a shuffle."""
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, rows.schema) as stream:
-        stream.write_batch(rows)
-    return packed(out.getvalue(), level=5)
-
-
-def _read(data: bytes) -> pa.Table:
-    """Inverse of :func:`_written`."""
-    return pa.ipc.open_stream(unpacked(data)).read_all()
-
-
 def _listed(texts: pa.ChunkedArray, buckets: int) -> tuple[list[list[int]], dict[int, list[str]]]:
     """Texts as places in their list of distinct words; and that list, dealt to buckets by the words' checksums."""
     places: dict[str, int] = {}
@@ -91,12 +78,12 @@ def encode(docs: DataFrame, tokenizer_file: str, *keep: str, slice_bytes: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for place, part in enumerate(slices(batches, "__text", slice_bytes)):
-            rows = _written(part)
+            rows = written(part)
             name = f"{task}-{place}-{zlib.crc32(rows)}"
             yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([rows], pa.binary())], ["slice", "rows"])
 
     def ask(own: pa.Table) -> pa.Table:
-        _, dealt = _listed(_read(own["rows"][0].as_py())["__text"], buckets)
+        _, dealt = _listed(rows_of(own["rows"][0].as_py())["__text"], buckets)
         return pa.table({
             "bucket": pa.array(dealt, pa.int32()), "slice": pa.array([own["slice"][0].as_py()] * len(dealt), pa.string()),
             "words": pa.array([packed(" ".join(w).encode()) for w in dealt.values()], pa.binary())})
@@ -116,7 +103,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *keep: str, slice_bytes: int =
             "ids": pa.array([from_numbers([i for w in words for i in known[w]]) for words in lists], pa.binary())})
 
     def join(own: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = _read(own["rows"][0].as_py())
+        rows = rows_of(own["rows"][0].as_py())
         words, _ = _listed(rows["__text"], buckets)
         answers = answers.sort_by("bucket")
         none = np.zeros(0, np.int32)

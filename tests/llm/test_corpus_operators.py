@@ -99,15 +99,54 @@ def test_common_head_takes_no_memory():
     assert found == 1_000_000 and peak < 8 << 20
 
 
-def test_likelihood_counts_and_is_a_distribution(docs):
-    rows = likelihood.score(docs.selectExpr("doc_id", "text", "doc_id % 5 <> 0 AS train")).collect()
+class PlainAutomaton:
+    """The word model as explicit states, arcs and failure arcs, walked one token at a time."""
+
+    def __init__(self, training, strengths):
+        self.followers, self.strengths = {(): Counter()}, (None, *strengths)
+        for words in training:
+            before = ("<end>",)
+            for word in words:
+                for state in {(), before[-1:], before[-2:]}:
+                    self.followers.setdefault(state, Counter())[word] += 1
+                before = (*before, word)
+        root = self.followers[()]
+        self.total = sum(root.values()) + len(root) + 1
+
+    def weight(self, state, word):
+        if not state:
+            return (self.followers[()][word] + 1) / self.total
+        seen, strength = self.followers[state], self.strengths[len(state)]
+        share = sum(seen.values()) + strength
+        failure = strength / share * self.weight(self.shorter(state), word)
+        return seen[word] / share + failure if word in seen else failure
+
+    def shorter(self, state):
+        state = state[1:]
+        return state if state in self.followers else self.shorter(state)
+
+    def score(self, words):
+        state, total = ("<end>",), 0.0
+        for word in words:
+            total += math.log10(self.weight(state if state in self.followers else self.shorter(state), word))
+            state = (*state, word)[-2:]
+        return total
+
+
+def test_likelihood_equals_a_plain_walk(docs):
+    rows = likelihood.score(docs.selectExpr("doc_id", "text", "doc_id % 5 <> 0 AS train"), (3.0, 0.5)).collect()
     split = {i: [*WORDS.findall(ascii_lower(t or "")), "<end>"] for i, t in enumerate(texts())}
     counts = Counter(w for i, ws in split.items() if i % 5 for w in ws)
     n, v = sum(counts.values()), len(counts)
+    model = PlainAutomaton([ws for i, ws in split.items() if i % 5], (3.0, 0.5))
+    assert len(rows) == len(split)
     for r in rows:
-        base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in split[r.doc_id])
-        assert (r.n_tokens, r.train_tokens) == (len(split[r.doc_id]), n) and r.base_score == pytest.approx(base)
-        assert r.score < 0
+        words = split[r.doc_id]
+        base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), n)
+        assert r.base_score == pytest.approx(base) and r.score == pytest.approx(model.score(words))
+    for state in model.followers:  # all known words and an unseen one
+        assert sum(model.weight(state, w) for w in [*counts, None]) == pytest.approx(1)
 
 
 def test_neighbours_recall(spark):
