@@ -1,11 +1,12 @@
 """Personal data in texts: fixed patterns plus boosted trees over candidate spans.
 
 Patterns give the certain cases. Wide generators then propose many overlapping
-spans, e.g. every plausible part of a run of number groups. Gradient-boosted
-trees score each from its format and context, having learned from what the
-patterns accept and reject, and a threshold for each kind, calibrated on
-candidates kept out of training, selects what else to redact: a phone number
-that runs into an account number, say, which no pattern takes apart.
+spans: every part of a run of number groups, and addresses spelt out in words.
+Gradient-boosted trees score each from its format and context. They learn from
+what the patterns accept, and from words right before a span that say what it is
+("phone", "mail"). A threshold for each kind, calibrated on what the trees would add to
+texts kept out of training, selects what else to redact: phone numbers without a
+plus sign, say, or "joe at example dot com".
 """
 
 from __future__ import annotations
@@ -33,6 +34,16 @@ CONTEXT = {
     "email": re.compile(r"(?i)mail|contact|write|from|to:"), "ip": re.compile(r"(?i)\bip\b|host|addr|server"),
     "card": re.compile(r"(?i)card|visa|account|pay"), "phone": re.compile(r"(?i)phone|call|tel|mobile|fax"),
 }
+#: Words that name a kind, right before a span of that kind.
+CUES = {
+    0: re.compile(r"(?i)(?:mail|contact|write)(?:\x20(?:me|us|to|is|address)){0,3}[\x20:=]{0,3}\Z"),
+    3: re.compile(r"(?i)(?:phone|call|tel|mobile|fax)(?:\x20(?:me|us|at|on|is|no|number)){0,3}[\x20:.=]{0,3}\Z"),
+}
+_SPELT = re.compile(
+    r"(?i)(?<![A-Z0-9._%+-])[A-Z0-9._%+-]++(?:\x20at\x20|\x20?[\[({]at[\])}]\x20?)[A-Z0-9-]++"
+    r"(?:(?:\x20dot\x20|\x20?[\[({]dot[\])}]\x20?|\.)[A-Z0-9-]++)++")
+_DATE = re.compile(r"[0-9]{4}[-.][0-9]{2}[-.][0-9]{2}|[0-9]{2}[-.][0-9]{2}[-.][0-9]{4}")
+_MORE = re.compile(r"[\x20().-]{0,3}[0-9]")
 _NUMBERS = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,3}[0-9])+")
 _GROUP = re.compile(r"[+(]{0,2}[0-9]+")
 
@@ -76,16 +87,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def candidates(text: str, groups: int = 8) -> list[tuple[int, int, int]]:
-    """Overlapping (start, kind, end) proposals: addresses, and parts of number runs of up to ``groups`` groups."""
-    found = [(a, 0, b) for a, b in emails(text)]
+def candidates(text: str) -> list[tuple[int, int, int]]:
+    """Overlapping (start, kind, end) proposals: addresses, also spelt out, and parts of number runs up to 19 digits."""
+    found = [(a, 0, b) for a, b in emails(text)] + [(m.start(), 0, m.end()) for m in _SPELT.finditer(text)]
     for run in _NUMBERS.finditer(text):
         if run.end() - run.start() < 7:
             continue
-        parts = [m.span() for m in _GROUP.finditer(text, run.start(), run.end())]
-        for i, (start, _) in enumerate(parts):
-            for _, end in parts[i : i + groups]:
-                n = len(digits_of(text[start:end])) if end - start < 40 else 99
+        parts = [(m.start(), m.end(), len(m[0].lstrip("+("))) for m in _GROUP.finditer(text, run.start(), run.end())]
+        for i, (start, _, _) in enumerate(parts):
+            n = 0
+            for _, end, digits in parts[i : i + 19]:  # each part has a digit
+                n += digits
                 if n > 19:
                     break
                 found += [(start, 1, end)] if text.count(".", start, end) == 3 else []
@@ -94,6 +106,13 @@ def candidates(text: str, groups: int = 8) -> list[tuple[int, int, int]]:
     return found
 
 
+def named(text: str, start: int, kind: int, end: int) -> bool:
+    """Whether the words before a whole address or number say that it is of this kind."""
+    if kind not in CUES or not CUES[kind].search(text, max(0, start - 40), start):
+        return False
+    return kind == 0 or not (_MORE.match(text, end) or end - start > 25 or _DATE.match(text, start))
+
+
 def features(text: str, start: int, kind: int, end: int) -> list[float]:
     """Format and context of one candidate."""
     span, digits = text[start:end], digits_of(text[start:end])
@@ -105,6 +124,8 @@ def features(text: str, start: int, kind: int, end: int) -> list[float]:
         float(bool(digits) and luhn(digits)), float(all(len(p) < 4 and int(p) < 256 for p in parts)),
         float(before[-1:].isalnum()), float(bool(re.search(r"[0-9][\x20.-]?\Z|\+\Z", before))),
         float(after[:1].isalnum()), float(bool(CONTEXT[KINDS[kind]].search(text, max(0, start - 30), start))),
+        float("@" in span), float(kind in CUES and bool(CUES[kind].search(text, max(0, start - 40), start))),
+        float(bool(_MORE.match(text, end))), float(bool(_DATE.match(span))),
     ]
 
 
@@ -141,56 +162,84 @@ class Trees:
 
 
 def fit(docs: DataFrame, most: int = 20_000, precision: float = 0.9) -> tuple[Trees | None, list[float]]:
-    """Trees and a threshold for each kind.
-
-    Learns from at most ``most`` candidates, drawn by hash from those of all
-    texts. A fifth of them is kept out of training; a kind's threshold is the
-    lowest score from which on that part reaches ``precision`` (2, which no
-    score reaches, if none does). Without both accepted and rejected
-    candidates there is nothing to learn: the trees are then None.
+    """Trees and a threshold for each kind, from (``doc_id``, ``text``).
+
+    Learns from about ``most`` candidates, an equal share for each kind and label as
+    far as there are so many, drawn by a hash of document and position. A fifth of the
+    texts is kept out of training. A kind's threshold is the lowest score from
+    which on at least ``precision`` of what the trees would add to all those texts is
+    named by the words before it (2, which no score reaches, if there is none).
+    Without both accepted and rejected candidates there is nothing to learn: the
+    trees are then None.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("h"))
+    held = F.pmod("h", F.lit(5)) == 0
+
+    def labelled(text):
+        sure = set(pattern_spans(text))
+        return [(c, int(c in sure or named(text, *c))) for c in candidates(text)]
+
+    def tally(texts):
+        for text in texts:
+            counts = Counter(2 * c[1] + y for c, y in labelled(text))
+            yield ([counts[i] for i in range(8)],)
 
     def rows(texts):
         for text in texts:
-            sure = set(pattern_spans(text))
-            yield ([{"x": features(text, *c), "y": float(c in sure)} for c in candidates(text)],)
+            yield ([{"at": c[0], "g": 2 * c[1] + y, "x": features(text, *c), "y": float(y)} for c, y in labelled(text)],)
 
-    found = per_text(docs, "c array<struct<x: array<double>, y: double>>", rows)
-    found = found.select(F.explode("c").alias("c")).select("c.*", F.xxhash64("c").alias("h"), F.rand(7).alias("r"))
-    sample = checkpointed(found.orderBy("h", "r").limit(most).select("x", "y", (F.col("r") < 0.2).alias("held")))
-    if sample.where("not held").select("y").distinct().count() < 2:
+    counts = per_text(docs.where(~held), "n array<long>", tally).agg(*(F.sum(F.col("n")[i]) for i in range(8))).first()
+    if not sum(c or 0 for c in counts[::2]) or not sum(c or 0 for c in counts[1::2]):
+        return None, [2.0] * 4
+    share = F.array(*(F.lit(min(1.0, most / 8 / max(1, c))) for c in counts))
+    found = per_text(docs.where(~held), "c array<struct<at: int, g: int, x: array<double>, y: double>>", rows, "h")
+    drawn = F.pmod(F.xxhash64("h", "c.at", "c.g", F.size("c.x")), F.lit(1 << 30)) < share[F.col("c.g")] * (1 << 30)
+    sample = checkpointed(found.select("h", F.explode("c").alias("c")).where(drawn).select("c.x", "c.y"))
+    if sample.select("y").distinct().count() < 2:
         return None, [2.0] * 4
-    train = sample.where("not held").select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    train = sample.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
     trees = Trees(GBTClassifier(maxIter=12, maxDepth=4, seed=7).fit(train.coalesce(1)))
-    held = sample.where("held").collect()  # at most ``most`` rows
-    x, y = np.array([r.x for r in held]).reshape(len(held), -1), np.array([r.y for r in held])
+
+    def added(texts):
+        for text in texts:
+            yield ([{"kind": c[1], "score": int(1000 * score), "y": int(named(text, *c))}
+                    for score, c in additions(text, pattern_spans(text), trees, [0.5] * 4)],)
+
+    chosen = per_text(docs.where(held), "c array<struct<kind: int, score: int, y: int>>", added)
+    scores = chosen.select(F.explode("c").alias("c")).groupBy("c.kind", "c.score").agg(
+        F.count("*").alias("n"), F.sum("c.y").alias("right")).collect()  # at most a row for each kind and thousandth
     limits = []
     for kind in range(4):
-        mine = x[:, kind] == 1 if len(x) else np.zeros(0, bool)
-        score, right = trees(x[mine]) if mine.any() else np.zeros(0), y[mine]
-        order = np.argsort(-score, kind="stable")
-        good = np.cumsum(right[order]) / np.arange(1, len(order) + 1) >= precision
-        last = np.r_[score[order][1:] < score[order][:-1], True] if len(order) else good
-        limits.append(max(0.5, float(score[order][good & last].min())) if (good & last).any() else 2.0)
+        limit, n, right = 2.0, 0, 0
+        for r in sorted((r for r in scores if r.kind == kind), key=lambda r: -r.score):
+            n, right = n + r.n, right + r.right
+            limit = r.score / 1000 if right >= precision * n else limit
+        limits.append(limit)
     return trees, limits
 
 
-def spans(text: str, trees: Trees | None, limits: list[float]) -> list[tuple[int, int, int]]:
-    """Pattern spans, and the best-scored candidates that overlap neither them nor each other."""
-    taken = pattern_spans(text)
-    if not trees:
-        return taken
+def additions(text: str, taken: list[tuple[int, int, int]], trees: Trees, limits: list[float]
+              ) -> list[tuple[float, tuple[int, int, int]]]:
+    """The best-scored candidates that overlap neither ``taken`` nor each other, with their scores."""
     covered = bytearray(len(text))
     for start, _, end in taken:
         covered[start:end] = b"\1" * (end - start)
     free = [c for c in candidates(text) if covered.find(1, c[0], c[2]) < 0]
-    if free:
-        scores = trees(np.array([features(text, *c) for c in free]))
-        for score, c in sorted(zip(scores.tolist(), free, strict=True), key=lambda s: (-s[0], s[1][0] - s[1][2], s[1])):
-            if score >= limits[c[1]] and covered.find(1, c[0], c[2]) < 0:
-                taken.append(c)
-                covered[c[0] : c[2]] = b"\1" * (c[2] - c[0])
-    return sorted(taken)
+    if not free:
+        return []
+    out = []
+    scores = trees(np.array([features(text, *c) for c in free]))
+    for score, c in sorted(zip(scores.tolist(), free, strict=True), key=lambda s: (-s[0], s[1][0] - s[1][2], s[1])):
+        if score >= limits[c[1]] and covered.find(1, c[0], c[2]) < 0:
+            out.append((score, c))
+            covered[c[0] : c[2]] = b"\1" * (c[2] - c[0])
+    return out
+
+
+def spans(text: str, trees: Trees | None, limits: list[float]) -> list[tuple[int, int, int]]:
+    """Pattern spans, and what the trees add to them."""
+    taken = pattern_spans(text)
+    return sorted(taken + [c for _, c in additions(text, taken, trees, limits)]) if trees else taken
 
 
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
