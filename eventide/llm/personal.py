@@ -89,7 +89,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str) -> list[tuple[int, int, int]]:
     """Overlapping (start, kind, end) proposals: addresses, also spelt out, and parts of number runs up to 19 digits."""
-    found = [(a, 0, b) for a, b in emails(text)] + [(m.start(), 0, m.end()) for m in _SPELT.finditer(text)]
+    found = [(a, 0, b) for a, b in emails(text)]
+    small = text.lower()
+    if any(mark in small for mark in (" dot ", "(at)", "[at]", "{at}", "(dot)", "[dot]", "{dot}")):
+        found += [(m.start(), 0, m.end()) for m in _SPELT.finditer(text)]
     for run in _NUMBERS.finditer(text):
         if run.end() - run.start() < 7:
             continue
@@ -179,22 +182,16 @@ def fit(docs: DataFrame, most: int = 20_000, precision: float = 0.9) -> tuple[Tr
         sure = set(pattern_spans(text))
         return [(c, int(c in sure or named(text, *c))) for c in candidates(text)]
 
-    def tally(texts):
-        for text in texts:
-            counts = Counter(2 * c[1] + y for c, y in labelled(text))
-            yield ([counts[i] for i in range(8)],)
-
     def rows(texts):
         for text in texts:
             yield ([{"at": c[0], "g": 2 * c[1] + y, "x": features(text, *c), "y": float(y)} for c, y in labelled(text)],)
 
-    counts = per_text(docs.where(~held), "n array<long>", tally).agg(*(F.sum(F.col("n")[i]) for i in range(8))).first()
-    if not sum(c or 0 for c in counts[::2]) or not sum(c or 0 for c in counts[1::2]):
-        return None, [2.0] * 4
-    share = F.array(*(F.lit(min(1.0, most / 8 / max(1, c))) for c in counts))
     found = per_text(docs.where(~held), "c array<struct<at: int, g: int, x: array<double>, y: double>>", rows, "h")
-    drawn = F.pmod(F.xxhash64("h", "c.at", "c.g", F.size("c.x")), F.lit(1 << 30)) < share[F.col("c.g")] * (1 << 30)
-    sample = checkpointed(found.select("h", F.explode("c").alias("c")).where(drawn).select("c.x", "c.y"))
+    found = checkpointed(found.select("h", F.explode("c").alias("c")).select("h", "c.*"))
+    counts = {r.g: r["count"] for r in found.groupBy("g").count().collect()}  # a row for each kind and label
+    share = F.array(*(F.lit(min(1.0, most / 8 / counts.get(g, 1))) for g in range(8)))
+    drawn = F.pmod(F.xxhash64("h", "at", "g", "x"), F.lit(1 << 30)) < share[F.col("g")] * (1 << 30)
+    sample = checkpointed(found.where(drawn).select("x", "y"))
     if sample.select("y").distinct().count() < 2:
         return None, [2.0] * 4
     train = sample.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
