@@ -7,8 +7,10 @@ longer. Short prefixes bring texts together in neighbourhoods. There, each text
 picks the prefix length at which looking up and checking candidates costs least,
 and only candidates with that many shared elements are compared in full.
 
-Equal sets are one node from the start. Links inside a component that is known
-already aren't looked for, so large families of copies cost no pairs.
+Equal sets are one node from the start. Each set first meets the least one that
+shares an element with it, which links most of a family of near copies at the
+cost of one comparison each. Only elements held by sets of different components
+bring texts together after that, so large families cost no pairs.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ from pyspark.sql import functions as F
 
 from eventide.llm.bytetext import Rolling, by_slices, joined, lower, mix, packed, ranges, unpacked, words
 from eventide.llm.components import components
+from eventide.llm.likelihood import by_bytes, from_bytes
 from eventide.llm.tables import checkpointed, documents
 
 SHINGLE = 5
 BLOCK = 512
+_KEPT = ~np.uint64(255)  # 56 bits tell shingles apart where they are counted
 
 
 def shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -70,9 +74,9 @@ def prefix_length(count: np.ndarray, percent: int) -> np.ndarray:
 def prefixes(docs: DataFrame, percent: int, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Of every text: ``doc_id``, ``n_shingles``, ``node``, and the part of its prefix that other texts hold too.
 
-    Chunks of documents ask how many texts hold each of their shingles, by half
-    the shingle's hash, and get the counts back in the order asked. So the order
-    of shingles rests on the whole corpus, and no task needs a list of them all.
+    Chunks of documents ask how many texts hold each of their shingles and get
+    the counts back in the order asked. So the order of shingles rests on the
+    whole corpus, and no task needs a list of them all.
     A chunk asks only where it has shingles, so there are never more requests than those.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -81,22 +85,19 @@ def prefixes(docs: DataFrame, percent: int, chunk_bytes: int = 4 << 20) -> DataF
 
     asked_schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("shingles", pa.binary()), ("times", pa.binary())])
 
-    def halves(found: np.ndarray) -> np.ndarray:
-        return (found >> np.uint64(32)).astype(np.uint32)
-
     def ask(rows: pa.Table) -> pa.Table:
-        found, times = np.unique(halves(shingles(rows["text"])[0]), return_counts=True)
-        bucket, at = np.unique(found.astype(np.uint64) * np.uint64(chunks) >> np.uint64(32), return_index=True)
+        found, times = np.unique(shingles(rows["text"])[0] & _KEPT, return_counts=True)
+        bucket, at = np.unique((found >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32), return_index=True)
         at = at[1:]
         if not len(bucket):
             return pa.table({"bucket": [], "chunk": [], "shingles": [], "times": []}, asked_schema)
         return pa.table({
             "bucket": pa.array(bucket.astype(np.int32)), "chunk": pa.array([rows["chunk"][0].as_py()] * len(bucket), pa.int32()),
-            "shingles": pa.array([f.tobytes() for f in np.split(found, at)], pa.binary()),
+            "shingles": pa.array([by_bytes(np.diff(f, prepend=np.uint64(0))) for f in np.split(found, at)], pa.binary()),
             "times": pa.array([packed(t.astype(np.int32).tobytes()) for t in np.split(times, at)], pa.binary())})
 
     def answer(asked: pa.Table) -> pa.Table:
-        found = [np.frombuffer(s.as_py(), np.uint32) for s in asked["shingles"]]
+        found = [np.cumsum(from_bytes(s.as_py(), np.uint64), dtype=np.uint64) for s in asked["shingles"]]
         times = np.concatenate([np.frombuffer(unpacked(t.as_py()), np.int32) for t in asked["times"]])
         _, at = np.unique(np.concatenate(found), return_inverse=True)
         total = np.minimum(np.bincount(at, times), np.iinfo(np.int32).max).astype(np.int32)[at]  # beyond that, all are frequent
@@ -108,7 +109,7 @@ def prefixes(docs: DataFrame, percent: int, chunk_bytes: int = 4 << 20) -> DataF
         found, count = shingles(rows["text"])
         parts = [np.frombuffer(unpacked(t.as_py()), np.int32) for t in answers.sort_by("bucket")["times"]]
         times = np.concatenate([np.zeros(0, np.int32), *parts])
-        held = times[np.unique(halves(found), return_inverse=True)[1]]
+        held = times[np.unique(found & _KEPT, return_inverse=True)[1]]
         order = np.lexsort((found, held, np.repeat(np.arange(len(count)), count)))
         text, place = ranges(np.where(count > 0, prefix_length(count, percent), 0))
         prefix = order[(np.cumsum(count) - count)[text] + place]
@@ -227,9 +228,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sets = checkpointed(prefixes(docs, percent))
     linkable = sets.where("doc_id is not null and n_shingles > 0")
-    cells = _cells(linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")))
-    texts = docs.join(cells, "doc_id").repartition("near", "cell").sortWithinPartitions("near", "cell")
-    links = texts.mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
+    links = _links(docs, linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")), percent)
     same_id = F.min("node").over(Window.partitionBy("doc_id"))
     joined_by = links.unionByName(linkable.select(F.col("node").alias("a"), same_id.alias("b")))
 
@@ -242,22 +241,56 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     return found.join(of_node, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _cells(sets: DataFrame) -> DataFrame:
-    """Where each set is compared: (``doc_id``, ``node``, ``near``, ``side``, ``cell``).
+def _links(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar sets of (``node``, ``doc_id``, ``prefix``)."""
+    index = sets.select("node", F.explode("prefix").alias("token"))
+    held = index.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    index = checkpointed(index.join(held, "token"))
+    nodes = index.select("node").distinct().join(sets.select("node", "doc_id"), "node")
+    texts = checkpointed(docs.join(nodes, "doc_id").select("node", "text"))
+
+    def compared(cells: DataFrame) -> DataFrame:
+        rows = texts.join(cells, "node").repartition("near", "cell").sortWithinPartitions("near", "cell")
+        return checkpointed(rows.mapInArrow(lambda batches: _compare(batches, percent), "a long, b long"))
+
+    first = compared(_hub_cells(index))
+    return first.unionByName(compared(_open_cells(index, components(first))))
+
+
+def _hub_cells(index: DataFrame) -> DataFrame:
+    """Cells in which each set meets the least one that shares an element with it: (``node``, ``near``, ``side``, ``cell``).
 
-    Sets that share an element of their prefixes, directly or through others, are
-    a neighbourhood. It is cut into blocks of bounded size, and each pair of
-    blocks is a cell. Sets without neighbours have none.
+    The sets around a hub are cut into blocks of bounded size, and the hub comes to each.
     """
-    index = sets.select("node", F.explode("prefix").alias("token"))
-    near = components(index.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("token")).alias("b")))
-    blocks = near.groupBy(F.col("component").alias("near")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = near.withColumnRenamed("component", "near").join(blocks, "near").join(sets.select("node", "doc_id"), "node")
-    placed = placed.withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return placed.select("doc_id", "node", "near", "side", "blocks", other).select(
-        "doc_id", "node", "near", "side",
-        (F.least("side", "other") * F.col("blocks") + F.greatest("side", "other")).alias("cell"))
+    around = index.groupBy("node").agg(F.min("hub").alias("near")).where("node <> near")
+    blocks = around.groupBy("near").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = around.join(blocks, "near").select("node", "near", F.pmod(F.xxhash64("node"), "blocks").alias("cell"))
+    hubs = blocks.select(F.col("near").alias("node"), "near", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("cell"))
+    return members.unionByName(hubs).withColumn("side", F.lit(0).cast("long"))
+
+
+def _open_cells(index: DataFrame, parts: DataFrame) -> DataFrame:
+    """Cells for sets that may be similar though ``parts`` (``node``, ``component``) has them in different components.
+
+    Only elements that sets of several components hold count. Sets that share
+    them, directly or through others, are a neighbourhood. It is cut into blocks
+    of bounded size, and a pair of blocks is a cell, unless both are of the
+    neighbourhood's largest component.
+    """
+    parted = index.join(parts, "node", "left").select("token", "node", "hub", F.coalesce("component", "node").alias("part"))
+    split = parted.groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b").select("token")
+    left = checkpointed(parted.join(split, "token"))
+    near = components(left.select(F.col("node").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("component", "near")
+    placed = checkpointed(near.join(left.select("node", "part").distinct(), "node"))
+    sizes = placed.groupBy("near", "part").agg(F.count("*").alias("n")).groupBy("near").agg(
+        F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"))
+    sizes = sizes.select("near", F.col("main.part").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("low"),
+                         F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("high"))
+    own, of_main, blocks = F.xxhash64("node"), F.col("part") == F.col("main"), F.col("low") + F.col("high")
+    side = F.when(of_main, F.pmod(own, "low")).otherwise(F.col("low") + F.pmod(own, "high"))
+    other = F.explode(F.sequence(F.when(of_main, F.col("low")).otherwise(F.lit(0).cast("long")), blocks - 1))
+    return placed.join(sizes, "near").select("node", "near", side.alias("side"), blocks.alias("blocks"), other.alias("other")).select(
+        "node", "near", "side", (F.least("side", "other") * F.col("blocks") + F.greatest("side", "other")).alias("cell"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -55,6 +55,42 @@ def test_similar_groups_equal_brute_force(docs):
     assert found == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_large_families_link_across_blocks(spark, monkeypatch):
+    """Near copies in more blocks than one, next to families that share sentences but aren't similar."""
+    monkeypatch.setattr(similar, "BLOCK", 4)
+    rnd = random.Random(8)
+    word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(7))
+    shared = [word() for _ in range(40)]
+    rows, sets = [], {}
+    for family in range(3):
+        base = [word() for _ in range(100)] + shared
+        for _ in range(30):
+            own = list(base)
+            for _ in range(rnd.choice((1, 2, 4))):
+                own[rnd.randrange(len(own))] = word()
+            rows.append((len(rows), " ".join(own)))
+    for i, t in rows:
+        w = t.split()
+        sets[i] = {tuple(w[j:j + 5]) for j in range(len(w) - 4)}
+    group = {i: i for i in sets}
+    for _ in range(8):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
+def test_settled_families_meet_no_more(spark):
+    """A family that is one component already is compared only with sets outside it."""
+    index = spark.createDataFrame([(1, n, 0) for n in range(3000)] + [(2, n, 5) for n in (5, 9000)], "token long, node long, hub long")
+    parts = spark.createDataFrame([(n, 0) for n in range(3000)], "node long, component long")
+    assert similar._open_cells(index.where("token = 1"), parts).count() == 0
+    assert {r.node for r in similar._open_cells(index, parts).collect()} == {5, 9000}
+    assert similar._hub_cells(index).count() < 3020
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = texts()[:3]
     rows = [(5, a), (5, a), (None, a), (3, "Other " + a), (None, b), (None, b), (7, c), (7, b[::-1])]
@@ -211,6 +247,13 @@ def test_mix_nears_targets(docs):
         assert sum(r.taken for r in mine) == pytest.approx(mine[0].target, abs=16)
 
 
+def test_many_sources_mix_alike(docs, monkeypatch):
+    """Too many sources to send to every task give the same mix."""
+    few = sorted(mixing.mix(docs, "doc_id", block=4).collect())
+    monkeypatch.setattr(mixing, "SMALL_TABLE", 0)
+    assert sorted(mixing.mix(docs, "doc_id", block=4).collect()) == few
+
+
 def test_mixed_long_documents_near_targets(spark):
     rows = [(i, f"s{i % 3}", "word " * 400) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
