@@ -228,21 +228,20 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sets = checkpointed(prefixes(docs, percent))
     linkable = sets.where("doc_id is not null and n_shingles > 0")
-    links = _links(docs, linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")), percent)
+    nodes = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
     same_id = F.min("node").over(Window.partitionBy("doc_id"))
-    joined_by = links.unionByName(linkable.select(F.col("node").alias("a"), same_id.alias("b")))
+    groups = _groups(docs, nodes, linkable.select(F.col("node").alias("a"), same_id.alias("b")), percent)
 
     group = F.coalesce("component", "node").alias("group")
-    nodes = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))  # copies of a text count once from here on
-    placed = nodes.join(components(joined_by), "node", "left").select("node", "doc_id", group)
+    placed = nodes.join(groups, "node", "left").select("node", "doc_id", group)
     least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     of_node = placed.join(least, "group").select("node", "component_id")
     found = sets.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("node")).alias("node"))
     return found.join(of_node, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that join all similar sets of (``node``, ``doc_id``, ``prefix``)."""
+def _groups(docs: DataFrame, sets: DataFrame, joined_by: DataFrame, percent: int) -> DataFrame:
+    """Component of every set of (``node``, ``doc_id``, ``prefix``) that is similar to another or joined to it: (``node``, ``component``)."""
     index = sets.select("node", F.explode("prefix").alias("token"))
     held = index.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     index = checkpointed(index.join(held, "token"))
@@ -251,10 +250,17 @@ def _links(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def compared(cells: DataFrame) -> DataFrame:
         rows = texts.join(cells, "node").repartition("near", "cell").sortWithinPartitions("near", "cell")
-        return checkpointed(rows.mapInArrow(lambda batches: _compare(batches, percent), "a long, b long"))
+        return rows.mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
 
-    first = compared(_hub_cells(index))
-    return first.unionByName(compared(_open_cells(index, components(first))))
+    parts = checkpointed(components(compared(_hub_cells(index)).unionByName(joined_by)))
+    later = compared(_open_cells(index, parts))
+    for end in ("a", "b"):  # what is left to join are components, not sets
+        part = parts.select(F.col("node").alias(end), "component")
+        later = later.join(part, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    wider = components(later).select(F.col("node").alias("part"), F.col("component").alias("wider"))
+    part = F.coalesce("component", "node").alias("part")
+    placed = sets.select("node").join(parts, "node", "left").select("node", part).join(wider, "part", "left")
+    return placed.select("node", F.coalesce("wider", "part").alias("component"))
 
 
 def _hub_cells(index: DataFrame) -> DataFrame:
@@ -272,16 +278,14 @@ def _hub_cells(index: DataFrame) -> DataFrame:
 def _open_cells(index: DataFrame, parts: DataFrame) -> DataFrame:
     """Cells for sets that may be similar though ``parts`` (``node``, ``component``) has them in different components.
 
-    Only elements that sets of several components hold count. Sets that share
-    them, directly or through others, are a neighbourhood. It is cut into blocks
-    of bounded size, and a pair of blocks is a cell, unless both are of the
-    neighbourhood's largest component.
+    Only elements that sets of several components hold count. Their holders meet
+    around the least one. Each such neighbourhood is cut into blocks of bounded
+    size, and a pair of blocks is a cell, unless both are of the neighbourhood's
+    largest component.
     """
     parted = index.join(parts, "node", "left").select("token", "node", "hub", F.coalesce("component", "node").alias("part"))
     split = parted.groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b").select("token")
-    left = checkpointed(parted.join(split, "token"))
-    near = components(left.select(F.col("node").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("component", "near")
-    placed = checkpointed(near.join(left.select("node", "part").distinct(), "node"))
+    placed = checkpointed(parted.join(split, "token").select("node", F.col("hub").alias("near"), "part").distinct())
     sizes = placed.groupBy("near", "part").agg(F.count("*").alias("n")).groupBy("near").agg(
         F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"))
     sizes = sizes.select("near", F.col("main.part").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("low"),
