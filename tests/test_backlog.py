@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from eventide.plans import streams
 from eventide.sources.feeds import FEED_SCHEMA
 from eventide.streaming import replay
 
@@ -17,3 +18,13 @@ def test_busy_intervals_arrive_in_more_files(spark, scratch, monkeypatch):
     landed = spark.read.parquet(f"{scratch}/feed")
     assert len(landed.where("batch = 0").inputFiles()) >= 5
     assert sorted((r.batch, r.msg_offset) for r in landed.collect()) == [(n // 50, n) for n in range(60)]
+
+
+def test_waiting_files_share_batches_and_are_counted_apart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "BACKLOG_BATCHES", 2)
+    rows = [(f"in/day/{n}.log", i, "a,b,a", T0 + dt.timedelta(minutes=n)) for n in range(5) for i in range(n + 1)]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string, file_time timestamp").write.parquet(
+        f"{scratch}/text_files.parquet")
+    got = {(r.file_name, r.word): r["count"] for r in streams.file_word_counts(spark, scratch).collect()}
+    assert got == {(f"in/day/{n}.log", w): k * (n + 1) for n in range(5) for w, k in (("a", 2), ("b", 1))}
+    assert sorted(r.input_rows for r in streams.stream_batch_metrics(spark, scratch).collect()) == [6, 9]
