@@ -28,3 +28,10 @@ def test_waiting_files_share_batches_and_are_counted_apart(spark, scratch, monke
     got = {(r.file_name, r.word): r["count"] for r in streams.file_word_counts(spark, scratch).collect()}
     assert got == {(f"in/day/{n}.log", w): k * (n + 1) for n in range(5) for w, k in (("a", 2), ("b", 1))}
     assert sorted(r.input_rows for r in streams.stream_batch_metrics(spark, scratch).collect()) == [6, 9]
+
+
+def test_files_without_words_are_measured_too(spark, scratch):
+    rows = [("in/day/a.log", 0, ",,", T0), ("in/day/b.log", 0, "a,b", T0 + dt.timedelta(minutes=1))]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string, file_time timestamp").write.parquet(
+        f"{scratch}/text_files.parquet")
+    assert [r.input_rows for r in streams.stream_batch_metrics(spark, scratch).orderBy("batch_id").collect()] == [1, 1]
