@@ -4,6 +4,7 @@ The words of each source are packed end to end and cut into blocks of fixed
 length. The mix has a slot for each block it takes; shard by shard, slots are
 dealt to the sources at random. A source's slots walk through a pseudorandom
 permutation of its blocks, so no block comes up again before all others did.
+The words of every slot are then stored with its shard and its random place there.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.once import computed_once
 from eventide.llm.tables import WORD, checkpointed
 from eventide.plans import table
 
@@ -88,7 +90,7 @@ def _below(share: Column, shard: Column) -> Column:
 
 
 def drawn_blocks(sources: DataFrame) -> DataFrame:
-    """How often the mix takes each block: (``number``, ``block``, ``times``)."""
+    """The block in each slot of the mix: (``number``, ``block``, ``shard``, ``slot``); slots count within a source."""
     every, lower = Window.partitionBy(), Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     slots = F.col("target") * F.col("blocks") / F.col("source_size")  # a source's last block may be short
     dealt = sources.where("source_size > 0").withColumn("slots", slots).withColumn("all", F.sum("slots").over(every))
@@ -103,38 +105,76 @@ def drawn_blocks(sources: DataFrame) -> DataFrame:
         - _below(F.col("low") / F.col("all") * width, F.col("shard")))
     counts = _running(counts.withColumn("part", F.floor(F.col("shard") / 1024)), "number", "part", "shard", "count")
     slot = F.explode(F.sequence("before", F.col("before") + F.col("count") - 1)).alias("slot")
-    taken = counts.where("count > 0").select("number", "blocks", slot)
+    taken = counts.where("count > 0").select("number", "blocks", "shard", slot)
     taken = taken.where(F.col("slot") < MOST_PASSES * F.col("blocks"))
     stride = F.coalesce(*(F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STRIDES))
     turn = F.pmod(F.xxhash64("number", F.floor(F.col("slot") / F.col("blocks"))), F.col("blocks"))
     index = (F.col("slot") % F.col("blocks") * stride + turn) % F.col("blocks")
-    return taken.groupBy("number", index.alias("block")).agg(F.count("*").alias("times"))
+    return taken.select("number", index.alias("block"), "shard", "slot")
 
 
-def mix(docs: DataFrame, *keep: str, block: int = 32) -> DataFrame:
-    """How many words the mix takes of every document, repeats counted.
+def _drawn(docs: DataFrame, keep: tuple[str, ...], block: int, text: bool) -> tuple[DataFrame, DataFrame]:
+    """All documents with their sources' targets, and which words of them each slot of the mix holds.
 
-    Returns the columns ``keep``, then ``size``, ``source_size``, ``target`` and
-    ``taken``, one row for each row of ``docs``. A null or empty text has no
-    words and gives none. Null is a source of its own. Reruns agree. Longer
-    blocks mean fewer rows to join, and coarser shares for small sources.
+    The latter has ``row``, ``number``, ``shard``, ``slot``, and the stretch of ``words`` words after the first ``start``.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = checkpointed(docs.select(
-        F.struct(*keep).alias("kept"), "source", size.alias("size"), F.monotonically_increasing_id().alias("row")))
+        F.struct(*keep).alias("kept"), "source", size.alias("size"), F.monotonically_increasing_id().alias("row"),
+        *[F.col("text")] * text), "zstd")
     sources = checkpointed(targets(sized, block))
-    placed = _with_sources(sized, sources).withColumn("part", F.shiftright("row", 33))  # the input partition
-    full = _running(placed.where("size > 0"), "number", "part", "row", "size")
+    placed = _with_sources(sized, sources)
+    part = F.shiftright("row", 33)  # the input partition
+    full = _running(placed.where("size > 0").select("row", "number", "size", part.alias("part")), "number", "part", "row", "size")
     end = F.col("before") + F.col("size")
     pieces = full.select("row", "number", "before", end.alias("end"), F.explode(
         F.sequence(F.floor(F.col("before") / block), F.floor((end - 1) / block))).alias("block"))
-    words = F.least("end", (F.col("block") + 1) * block) - F.greatest("before", F.col("block") * block)
-    taken = pieces.join(drawn_blocks(sources).hint("merge"), ["number", "block"]).groupBy("row").agg(
-        F.sum(words * F.col("times")).alias("taken"))
+    first = F.greatest("before", F.col("block") * block)
+    words = F.least("end", (F.col("block") + 1) * block) - first
+    return placed, pieces.join(drawn_blocks(sources).hint("merge"), ["number", "block"]).select(
+        "row", "number", "shard", "slot", (first - F.col("before")).alias("start"), words.alias("words"))
+
+
+def _counted(placed: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Each document with the number of its words in the mix."""
+    taken = drawn.groupBy("row").agg(F.sum("words").alias("taken"))
     return placed.join(taken.hint("merge"), "row", "left").select(
         "kept.*", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
+def _mixture(placed: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The words in each slot of the mix: one row for each document in a slot."""
+    stretches = drawn.groupBy("row").agg(F.collect_list(F.struct("shard", "number", "slot", "start", "words")).alias("stretches"))
+    found = placed.select("row", "kept", "text").join(stretches.hint("merge"), "row")
+    found = computed_once(found, all=F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    cut = F.transform("stretches", lambda s: F.struct(
+        s["shard"].alias("shard"), F.xxhash64(F.lit(23), s["number"], s["slot"]).alias("place"), s["words"].alias("words"),
+        F.array_join(F.slice("all", (s["start"] + 1).cast("int"), s["words"].cast("int")), " ").alias("text")))
+    return found.select("row", "kept", F.inline(cut))
+
+
+def mixed_text(docs: DataFrame, block: int = 32) -> DataFrame:
+    """The mix itself: ``shard``, ``place``, ``doc_id``, ``source`` and ``text``, in order within each shard.
+
+    A slot of the mix has one ``place`` and a block of words, which come from one
+    document or from several that follow each other in their source.
+    """
+    mixture = _mixture(*_drawn(docs, ("doc_id", "source"), block, text=True))
+    return mixture.repartition("shard").sortWithinPartitions("shard", "place", "row").select("shard", "place", "kept.*", "text")
+
+
+def mix(docs: DataFrame, *keep: str, block: int = 32) -> DataFrame:
+    """Make the mix, and tell how many words it holds of every document, repeats counted.
+
+    Returns the columns ``keep``, then ``size``, ``source_size``, ``target`` and
+    ``taken``, one row for each row of ``docs``. A null or empty text has no
+    words and gives none. Null is a source of its own. Reruns agree. Longer
+    blocks mean fewer rows to join, and coarser shares for small sources.
+    """
+    placed, drawn = _drawn(docs, keep, block, text=True)
+    return _counted(placed, checkpointed(_mixture(placed, drawn), "zstd"))
+
+
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """The words that a mix of all sources takes from every document."""
     return mix(table(spark, base, "documents").select("doc_id", "source", "text"), "doc_id")
@@ -149,7 +189,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     no text has to travel with the counts.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rates = mix(docs.select("doc_id", "source", "text"), "doc_id", "source").groupBy(
+    rates = _counted(*_drawn(docs, ("doc_id", "source"), 32, text=False)).groupBy(
         F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size")
     ).agg(F.avg(F.try_divide("taken", "size")).alias("__rate"))
     # Each row has a chance of its own, so that copies aren't all kept or all dropped.

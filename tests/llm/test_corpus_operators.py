@@ -247,6 +247,18 @@ def test_mix_nears_targets(docs):
         assert sum(r.taken for r in mine) == pytest.approx(mine[0].target, abs=16)
 
 
+def test_mix_holds_the_words_it_counts(docs):
+    words = {i: WORDS.findall(t or "") for i, t in enumerate(texts())}
+    taken, slots = Counter(), Counter()
+    for r in mixing.mixed_text(docs, block=4).collect():
+        found = r.text.split(" ")
+        assert any(words[r.doc_id][i:i + len(found)] == found for i in range(len(words[r.doc_id])))
+        taken[r.doc_id] += len(found)
+        slots[r.shard, r.place] += len(found)
+    assert taken == Counter({r.doc_id: r.taken for r in mixing.mix(docs, "doc_id", block=4).collect() if r.taken})
+    assert max(slots.values()) == 4
+
+
 def test_many_sources_mix_alike(docs, monkeypatch):
     """Too many sources to send to every task give the same mix."""
     few = sorted(mixing.mix(docs, "doc_id", block=4).collect())
