@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytetext import Rolling, joined, mix, ranges, slices
+from eventide.llm.bytetext import Rolling, joined, mix, per_range, ranges, slices
 from eventide.llm.tables import checkpointed, documents
 
 HEAD = 32
@@ -129,6 +129,23 @@ def _placed(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, n
     return data, bounds, text, bounds[text] + found["start"].to_numpy()
 
 
+def _covered(bounds: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes lie in any range from ``start`` to ``end``; and of each text, how many bytes and how many runs of them.
+
+    The arrays are as long as a chunk's texts, so none is wider than it must be.
+    """
+    change = np.zeros(bounds[-1] + 1, np.int32)
+    np.add.at(change, start, 1)
+    np.add.at(change, end, -1)
+    gone = np.cumsum(change, dtype=change.dtype, out=change)[:-1] > 0
+    del change
+    opens = gone.copy()
+    opens[1:] &= ~gone[:-1]
+    inner = bounds[:-1][np.diff(bounds) > 0]
+    opens[inner] = gone[inner]
+    return gone, per_range(gone, bounds), per_range(opens, bounds)
+
+
 def _versions(docs: DataFrame) -> DataFrame:
     """``docs`` with ``version`` 0 wherever all rows of a ``doc`` have the same one.
 
@@ -183,19 +200,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, chunk_bytes: int = 6 << 2
 
     def remove(texts: pa.Table, found: pa.Table) -> pa.Table:
         data, bounds, _, start = _placed(texts, found)
-        change = np.zeros(len(data) + 1, np.int32)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + found["count"].to_numpy() - 1 + length, -1)
-        gone = np.cumsum(change[:-1]) > 0
-        opens = gone.copy()
-        opens[1:] &= ~gone[:-1]
-        inner = bounds[:-1][np.diff(bounds) > 0]
-        opens[inner] = gone[inner]
-        before, spans = np.r_[0, np.cumsum(gone)][bounds], np.r_[0, np.cumsum(opens)][bounds]
+        gone, removed, spans = _covered(bounds, start, start + found["count"].to_numpy() - 1 + length)
+        before = np.r_[0, np.cumsum(removed)]
         left = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds - before), pa.py_buffer(data[~gone])])
-        return pa.table({"doc_id": texts["doc_id"], "copies": texts["copies"], "n_bytes": np.diff(bounds), "n_removed": np.diff(before),
-                         "n_spans": np.diff(spans), "kept": left.cast(pa.binary())})
+        return pa.table({"doc_id": texts["doc_id"], "copies": texts["copies"], "n_bytes": np.diff(bounds), "n_removed": removed,
+                         "n_spans": spans, "kept": left.cast(pa.binary())})
 
     place = "doc long, version long, start int, count int"
     indexed = docs.select("text", *_KEY[:2]).mapInArrow(suffixes, f"head long, body long, {place}")

@@ -48,17 +48,30 @@ def from_numbers(values: list[int]) -> bytes:
     return packed(np.array(values, np.int32).tobytes())
 
 
-def _listed(texts: pa.ChunkedArray, buckets: int) -> tuple[list[list[int]], dict[int, list[str]]]:
+def _listed(texts: pa.ChunkedArray, buckets: int) -> tuple[list[np.ndarray], dict[int, list[str]]]:
     """Texts as places in their list of distinct words; and that list, dealt to buckets by the words' checksums."""
     places: dict[str, int] = {}
-    found = [[places.setdefault(w, len(places)) for w in WORDS.findall(t)] for t in texts.to_pylist()]
+    found = [np.array([places.setdefault(w, len(places)) for w in WORDS.findall(t.as_py())], np.int32) for t in texts]
     dealt: dict[int, list[str]] = {}
     for word in places:
         dealt.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
-    at, order = 0, np.empty(len(places), np.int64)
+    at, order = 0, np.empty(len(places), np.int32)
     for bucket in sorted(dealt):
         order[[places[w] for w in dealt[bucket]]] = np.arange(at, at := at + len(dealt[bucket]))
-    return [order[f] if f else order[:0] for f in found], dealt
+    return [order[f] for f in found], dealt
+
+
+def _joined_ids(texts: list[np.ndarray], counts: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    """Ids of each text, given as places in a list of words; ``ids`` holds those of all listed words, ``counts`` of each.
+
+    It goes text by text, as the places of ids take several times their own room.
+    """
+    starts, lengths, parts = np.cumsum(counts) - counts, [0], [ids[:0]]
+    for places in texts:
+        word, step = ranges(counts[places])
+        parts.append(ids[starts[places][word] + step])
+        lengths.append(len(word))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(parts)))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, *keep: str, slice_bytes: int = 6 << 20) -> DataFrame:
@@ -109,10 +122,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *keep: str, slice_bytes: int =
         none = np.zeros(0, np.int32)
         counts = np.concatenate([none, *(numbers(c.as_py()) for c in answers["counts"])]).astype(np.int64)
         ids = np.concatenate([none, *(numbers(i.as_py()) for i in answers["ids"])])
-        starts, where = np.cumsum(counts) - counts, np.concatenate(words)
-        word, step = ranges(counts[where])
-        ends = np.r_[0, np.cumsum(counts[where])][np.r_[0, np.cumsum([len(w) for w in words])]]
-        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[starts[where][word] + step]))
+        found = _joined_ids(words, counts, ids)
         return pa.table([*rows.columns[:-1], found], names=[*keep, "ids"])
 
     own = texts.mapInArrow(pack, "slice string, rows binary").groupBy("slice")

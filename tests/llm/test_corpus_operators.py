@@ -308,3 +308,28 @@ def test_counts_of_words_beyond_32_bits():
     assert requests.num_rows == 2  # only ranges that hold a gram are asked
     _, found, counts = likelihood._sums(pa.concat_tables([requests] * 6))
     assert found.tolist() == grams.tolist() and counts.tolist() == [6 << 30, 6, 12]
+
+
+def peak(run):
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_removal_takes_few_bytes_for_each_byte_of_text():
+    bounds = np.r_[0, 0, np.arange(1, 1001) * 2000]  # the first text is empty
+    start = np.r_[np.arange(0, 2_000_000, 4000), 10]
+    (gone, removed, spans), most = peak(lambda: repeats._covered(bounds, start, start + 150))
+    assert gone.sum() == removed.sum() == 500 * 150 + 10
+    assert removed[:4].tolist() == [0, 160, 0, 150] and spans[:4].tolist() == [0, 1, 0, 1]
+    assert most < 8 * bounds[-1]
+
+
+def test_joining_ids_takes_little_more_than_the_ids():
+    counts, ids = np.array([2, 0, 1]), np.array([7, 8, 9], np.int32)
+    texts = [np.array([0, 2, 1, 0], np.int32), np.zeros(0, np.int32)] + [np.zeros(500, np.int32)] * 1000
+    found, most = peak(lambda: tokens._joined_ids(texts, counts, ids))
+    assert found[:3].to_pylist() == [[7, 8, 9, 7, 8], [], [7, 8] * 500]
+    assert most < 4 * found.values.nbytes
