@@ -234,3 +234,17 @@ def test_empty_feeds_and_files_arrive_as_nothing(spark, scratch):
     replay.land()
     clicks.start_click_counters(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
     assert clicks.read_counters(spark, f"{scratch}/out").collect() == []
+
+
+def test_one_query_keeps_counters_and_rejects(spark, scratch):
+    rows = [(0, i, None, v, T0 + dt.timedelta(days=d)) for i, v, d in [
+        (1, '{"uid": "a", "click_count": 2}', 0), (2, "no JSON", 0), (2, "no JSON", 1), (3, '{"uid": "a", "click_count": 3}', 1), (4, None, 1)]]
+    replay = Replay(spark.createDataFrame(rows, FEED_SCHEMA), f"{scratch}/feed")
+    replay.land()
+    for _ in range(2):  # the second run repeats the last batch
+        clicks.start_click_counters(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True,
+                                    rejects=f"{scratch}/rejects").awaitTermination()
+        assert [tuple(r) for r in clicks.read_counters(spark, f"{scratch}/out").collect()] == [("a", 5)]
+        bad = spark.read.parquet(f"{scratch}/rejects").orderBy("msg_offset").collect()
+        assert [(r.batch_id, r.msg_offset, r.value, r.error) for r in bad] == [(0, 2, "no JSON", "not valid JSON"), (1, 4, None, "null payload")]
+        forget_last_commit(spark, f"{scratch}/ck")
