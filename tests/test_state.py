@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,15 @@ def test_visits_close_by_the_watermark(spark, scratch, seed):
     assert sorted(got) == slow_visits(rows)
 
 
+def test_a_batch_stores_only_the_state_it_changed(spark, scratch):
+    replay = Replay(click_feed(spark, [(0, "a", 10), (7, "a", 420)]), f"{scratch}/feed", "6 hours")
+    replay.land()
+    query = clicks.start_visits(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    query.awaitTermination()
+    for operator in (0, 1):
+        assert list(Path(f"{scratch}/ck/state/{operator}").glob("*/*.changelog"))
+
+
 def order(number, hour, text):
     return (0, number, None, text, T0 + dt.timedelta(hours=hour))
 
